@@ -60,8 +60,16 @@ def pct_change(new: Column | str, old: Column | str) -> Column:
 
 
 def round_half_up(c: Column | str, places: int = 2) -> Column:
-    """Round half away from zero to ``places`` decimals."""
-    return F.round(col_(c), places)
+    """Round half away from zero to ``places`` decimals.
+
+    The value first passes through a decimal of 10 places, so a mean whose
+    exact value is a tie (say -67.495, held as -67.49499999999999) rounds
+    the way decimal arithmetic would; values beyond that decimal's range
+    fall back to rounding the double.
+    """
+    c = col_(c)
+    exact = F.round(c.try_cast("decimal(38,10)"), places).cast("double")
+    return F.coalesce(exact, F.round(c, places))
 
 
 def finite(c: Column | str) -> Column:

@@ -10,13 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.config import DEFAULT_INDEX_SYMBOL, as_date
 from stockwright.functions import safe_div, years_before
 
 
+def mean_close(cond) -> Column:
+    """Mean close over the rows meeting ``cond``. A flat run of closes gives
+    that close exactly (not a sum-and-divide approximation of it), so two
+    windows over a constant price compare equal."""
+    c = F.when(cond, F.col("close"))
+    lo, hi = F.min(c), F.max(c)
+    return F.when(lo == hi, lo).otherwise(F.avg(c))
+
+
 def price_averages(valid: DataFrame, as_of=None, short: int = 50, long: int = 200) -> DataFrame:
     """Latest close and the 50-day, 200-day and five-year mean closes with
     the days used, in one pass: one window numbering days newest first, then
@@ -31,15 +40,11 @@ def price_averages(valid: DataFrame, as_of=None, short: int = 50, long: int = 20
     in5 = F.col("date") > F.lit(start5)
     carry = [c for c in valid.columns if c not in ("symbol", "date", "close")]
     aggs = [F.first(c).alias(c) for c in carry]
-    aggs += [
-        F.max_by(F.struct("date", "close"), "date").alias("_last"),
-        F.avg(F.when(F.col("_rn") <= short, F.col("close"))).alias("_50day_avg_price"),
-        F.count(F.when(F.col("_rn") <= short, 1)).alias("days_50"),
-        F.avg(F.when(F.col("_rn") <= long, F.col("close"))).alias("_200day_avg_price"),
-        F.count(F.when(F.col("_rn") <= long, 1)).alias("days_200"),
-        F.avg(F.when(in5, F.col("close"))).alias("_5yr_avg_price"),
-        F.count(F.when(in5, 1)).alias("days_5y"),
-    ]
+    aggs += [F.max_by(F.struct("date", "close"), "date").alias("_last")]
+    for name, days, cond in (("_50day_avg_price", "days_50", F.col("_rn") <= short),
+                             ("_200day_avg_price", "days_200", F.col("_rn") <= long),
+                             ("_5yr_avg_price", "days_5y", in5)):
+        aggs += [mean_close(cond).alias(name), F.count(F.when(cond, 1)).alias(days)]
     out = ranked.groupBy("symbol").agg(*aggs)
     return out.select(
         "symbol", *carry,
