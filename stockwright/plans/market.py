@@ -24,6 +24,7 @@ from stockwright.operators import growth as G
 from stockwright.operators import prices as P
 from stockwright.operators import ratios as R
 from stockwright.operators import valuation as V
+from stockwright.session import checkpoint_dir
 from stockwright.sources.seeds import reference_rates
 from stockwright.sources.tables import read_table
 
@@ -36,9 +37,10 @@ class Market:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, settings: Settings | None = None,
-                 tables: dict[str, DataFrame] | None = None, **overrides):
+                 tables: dict[str, DataFrame] | None = None, materialize: bool = True, **overrides):
         self.spark = spark
         self.root = root
+        self.materialize = materialize
         s = settings or Settings()
         if overrides:
             from dataclasses import replace
@@ -48,6 +50,16 @@ class Market:
         self.settings = s
         self._tables = dict(tables or {})
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """A frame that several results read, written once to the shared
+        checkpoint folder (a reliable checkpoint, so it survives lost
+        executors and cuts the lineage that later plans would repeat).
+        Only per-symbol or per-symbol-and-year frames are kept this way."""
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # ------------------------------------------------------------ raw inputs
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -65,7 +77,7 @@ class Market:
 
     @functools.cached_property
     def scope(self) -> DataFrame:
-        return C.exchange_scope(self.raw("symbol_list"), self.settings.exchanges)
+        return self.keep(C.exchange_scope(self.raw("symbol_list"), self.settings.exchanges))
 
     @functools.cached_property
     def stocks(self) -> DataFrame:
@@ -95,15 +107,15 @@ class Market:
 
     @functools.cached_property
     def income(self) -> DataFrame:
-        return C.statements(self.raw("income_statement"), C.INCOME_COLUMNS, self.as_of)
+        return self.keep(C.statements(self.raw("income_statement"), C.INCOME_COLUMNS, self.as_of))
 
     @functools.cached_property
     def balance(self) -> DataFrame:
-        return C.statements(self.raw("balance_sheet"), C.BALANCE_COLUMNS, self.as_of)
+        return self.keep(C.statements(self.raw("balance_sheet"), C.BALANCE_COLUMNS, self.as_of))
 
     @functools.cached_property
     def cash_flow(self) -> DataFrame:
-        return C.statements(self.raw("cash_flow_statement"), C.CASH_FLOW_COLUMNS, self.as_of)
+        return self.keep(C.statements(self.raw("cash_flow_statement"), C.CASH_FLOW_COLUMNS, self.as_of))
 
     @functools.cached_property
     def income_latest(self) -> DataFrame:
@@ -119,7 +131,7 @@ class Market:
 
     @functools.cached_property
     def snapshots(self) -> DataFrame:
-        return C.screener_snapshots(self.raw("stock_screener"))
+        return self.keep(C.screener_snapshots(self.raw("stock_screener")))
 
     @functools.cached_property
     def sector_pe(self) -> DataFrame:
@@ -127,7 +139,7 @@ class Market:
 
     @functools.cached_property
     def shares(self) -> DataFrame:
-        return C.shares_latest(self.raw("shares_float"))
+        return self.keep(C.shares_latest(self.raw("shares_float")))
 
     @functools.cached_property
     def ratings(self) -> DataFrame:
@@ -136,7 +148,7 @@ class Market:
     @functools.cached_property
     def key_metrics(self) -> DataFrame:
         """latest_key_metrics: each symbol's latest vendor year up to as_of."""
-        return C.latest_vendor_year(self.raw("key_metrics"), R.METRIC_COLUMNS, self.as_of)
+        return self.keep(C.latest_vendor_year(self.raw("key_metrics"), R.METRIC_COLUMNS, self.as_of))
 
     @functools.cached_property
     def growth_metrics(self) -> DataFrame:
@@ -145,7 +157,7 @@ class Market:
     # ------------------------------------------------------------ growth
     @functools.cached_property
     def eps(self) -> DataFrame:
-        return G.eps_summary(self.income, self.scope, self.as_of)
+        return self.keep(G.eps_summary(self.income, self.scope, self.as_of))
 
     @functools.cached_property
     def ebitda(self) -> DataFrame:
@@ -166,7 +178,7 @@ class Market:
     # ------------------------------------------------------------ prices
     @functools.cached_property
     def averages(self) -> DataFrame:
-        return P.price_averages(self.valid_prices, self.as_of)
+        return self.keep(P.price_averages(self.valid_prices, self.as_of))
 
     def avg_price(self, which: str) -> DataFrame:
         return P.avg_price(self.averages, which)
@@ -177,7 +189,7 @@ class Market:
 
     @functools.cached_property
     def annual_returns(self) -> DataFrame:
-        return P.annual_returns(self.valid_prices, self.as_of)
+        return self.keep(P.annual_returns(self.valid_prices, self.as_of))
 
     @functools.cached_property
     def volatility(self) -> DataFrame:
@@ -190,7 +202,7 @@ class Market:
     # ------------------------------------------------------------ ratios
     @functools.cached_property
     def pepb(self) -> DataFrame:
-        return R.pe_pb_ratios(self.eps, self.averages, self.key_metrics)
+        return self.keep(R.pe_pb_ratios(self.eps, self.averages, self.key_metrics))
 
     @functools.cached_property
     def price_cashflow(self) -> DataFrame:
@@ -225,7 +237,7 @@ class Market:
 
     @functools.cached_property
     def wacc(self) -> DataFrame:
-        return K.wacc(self.structure, self.equity_cost, self.debt_cost)
+        return self.keep(K.wacc(self.structure, self.equity_cost, self.debt_cost))
 
     # ------------------------------------------------------------ valuation
     @functools.cached_property
@@ -234,7 +246,7 @@ class Market:
 
     @functools.cached_property
     def dcf(self) -> DataFrame:
-        return V.dcf_valuation(self.projection, self.shares)
+        return self.keep(V.dcf_valuation(self.projection, self.shares))
 
     @functools.cached_property
     def fair_price(self) -> DataFrame:
@@ -247,8 +259,9 @@ class Market:
     # ------------------------------------------------------------ analysis
     @functools.cached_property
     def view(self) -> DataFrame:
-        return A.decision_view(self.snapshots, self.scope, self.pepb, self.ebitda, self.netincome,
-                               self.revenue, self.price_cashflow, self.graham, self.caps, self.sector_pe)
+        return self.keep(A.decision_view(self.snapshots, self.scope, self.pepb, self.ebitda, self.netincome,
+                                         self.revenue, self.price_cashflow, self.graham, self.caps,
+                                         self.sector_pe))
 
     @functools.cached_property
     def fundamental(self) -> DataFrame:
@@ -266,11 +279,11 @@ class Market:
 
     @functools.cached_property
     def analysis(self) -> DataFrame:
-        return A.company_analysis(self.fundamental, self.value, self.growth)
+        return self.keep(A.company_analysis(self.fundamental, self.value, self.growth))
 
     @functools.cached_property
     def score(self) -> DataFrame:
-        return A.company_score(self.analysis, self.settings.scores)
+        return self.keep(A.company_score(self.analysis, self.settings.scores))
 
     # ------------------------------------------------------------ holdings
     @functools.cached_property
