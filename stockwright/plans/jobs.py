@@ -11,6 +11,7 @@ as-of date and the other parameters; defaults match ``config.Settings``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.config import DEFAULT_EXCHANGES, Probabilities, as_date
 from stockwright.operators import conform as C
@@ -18,7 +19,10 @@ from stockwright.operators import portfolio as PF
 from stockwright.operators import prices as P
 from stockwright.operators import quality as Q
 from stockwright.operators import reports as RP
+from stockwright.plans import refresh as RF
 from stockwright.plans.market import Market
+from stockwright.sources import store
+from stockwright.session import work_dir
 
 
 def market(spark: SparkSession, root: str, **settings) -> Market:
@@ -323,3 +327,141 @@ def price_sample_by_exchange(spark: SparkSession, root: str, fraction: float = 0
                              seed: int = 42) -> DataFrame:
     m = market(spark, root)
     return Q.price_sample_by_exchange(m.clean_prices, m.raw("symbol_list"), fraction, seed)
+
+
+# ------------------------------------------------------------ stored refresh
+
+def full_refresh(spark: SparkSession, root: str, as_of=None, exchanges=DEFAULT_EXCHANGES) -> DataFrame:
+    """Rebuilds every derived table for all exchanges into a fresh warehouse
+    folder and returns what was stored: rows per table and exchange."""
+    warehouse = work_dir(spark, "warehouse")
+    RF.refresh(spark, root, warehouse, exchanges, as_of)
+    return RF.stored_summary(spark, warehouse).select("table_name", "exchangeShortName", "rows")
+
+
+def refresh_audit_log(spark: SparkSession, root: str, as_of=None, exchanges=DEFAULT_EXCHANGES) -> DataFrame:
+    """The run log of one full refresh: a row per finished stage and exchange."""
+    warehouse = work_dir(spark, "warehouse")
+    RF.refresh(spark, root, warehouse, exchanges, as_of)
+    return RF.read_log(spark, warehouse).select("proc_name", "exchange", "executed_at", "row_count")
+
+
+def refresh_exchange(spark: SparkSession, root: str, exchange: str = "NSE", as_of=None) -> DataFrame:
+    """A full refresh, then a refresh of one exchange only. Per stored table
+    and exchange: rows, and whether the second run rewrote the partition
+    (only the chosen exchange's partitions are rewritten)."""
+    warehouse = work_dir(spark, "warehouse")
+    RF.refresh(spark, root, warehouse, DEFAULT_EXCHANGES, as_of)
+    # One row per stored table and exchange: small enough to hold as rows.
+    before = RF.stored_summary(spark, warehouse).select(
+        "table_name", "exchangeShortName", F.col("written_at").alias("_before"))
+    before = spark.createDataFrame(before.collect(), before.schema)
+    RF.refresh(spark, root, warehouse, [exchange], as_of)
+    after = RF.stored_summary(spark, warehouse)
+    return after.join(before, ["table_name", "exchangeShortName"], "left").select(
+        "table_name", "exchangeShortName", "rows",
+        (F.col("_before").isNull() | (F.col("written_at") > F.col("_before"))).alias("rewritten"))
+
+
+def resume_refresh_after_stop(spark: SparkSession, root: str, stop_after: int = 5, as_of=None) -> DataFrame:
+    """A refresh stopped after ``stop_after`` stages, then resumed with the
+    same run id. Per stage and exchange: its row count and how many times it
+    finished (each exactly once), and whether the resumed part redid it."""
+    warehouse = work_dir(spark, "warehouse")
+    run_id = None
+    try:
+        run_id = RF.refresh(spark, root, warehouse, DEFAULT_EXCHANGES, as_of, stop_after=stop_after,
+                            run_id="stopped-run")
+    except RF.RefreshStopped:
+        run_id = "stopped-run"
+    first = {(r.proc_name, r.exchange) for r in RF.read_log(spark, warehouse).collect()}
+    RF.refresh(spark, root, warehouse, DEFAULT_EXCHANGES, as_of, run_id=run_id)
+    log = RF.read_log(spark, warehouse)
+    out = log.groupBy("proc_name", "exchange").agg(
+        F.max("row_count").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("finishes"))
+    done_first = spark.createDataFrame([(p, e) for p, e in first], "proc_name string, exchange string")
+    return out.join(done_first.withColumn("_first", F.lit(True)), ["proc_name", "exchange"], "left") \
+        .select("proc_name", "exchange", "row_count", "finishes",
+                F.col("_first").isNull().alias("done_after_resume"))
+
+
+def reset_derived_layer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Creates the derived tables empty, fills them with a refresh, then
+    truncates them before a rebuild. Per table: rows after the refresh and
+    after the truncation, and the run-log rows that survived."""
+    warehouse = work_dir(spark, "warehouse")
+    RF.reset_derived_layer(spark, root, warehouse, "create")
+    RF.refresh(spark, root, warehouse, DEFAULT_EXCHANGES, as_of)
+    filled = RF.stored_summary(spark, warehouse).groupBy("table_name").agg(F.sum("rows").alias("rows_refreshed"))
+    filled = spark.createDataFrame(filled.collect(), filled.schema)
+    RF.reset_derived_layer(spark, root, warehouse, "truncate")
+    after = {name: spark.read.parquet(f"{warehouse}/{name}").count() for name in RF.DERIVED_TABLES}
+    log_rows = RF.read_log(spark, warehouse).count()
+    kept = spark.createDataFrame([(n, c) for n, c in after.items()], "table_name string, rows_after_truncate bigint")
+    return filled.join(kept, "table_name", "right").select(
+        "table_name", F.coalesce("rows_refreshed", F.lit(0)).cast("bigint").alias("rows_refreshed"),
+        "rows_after_truncate", F.lit(log_rows).cast("bigint").alias("run_log_rows"))
+
+
+# ------------------------------------------------------------ merges
+
+def upsert_price_load(spark: SparkSession, root: str, load_date=None, buckets: int = 16) -> DataFrame:
+    """Stores the clean price table of every load before ``load_date`` (default:
+    the latest load), merges that load into it, and returns the merged table
+    with what the merge did to each key (new, updated or kept)."""
+    from stockwright.operators import merge as MG
+    raw = market(spark, root).raw("historical_prices")
+    d = as_date(load_date) if load_date is not None else raw.agg(F.max("date_added")).first()[0]
+    path = f"{work_dir(spark, 'prices')}/clean_prices"
+    store.write_partitions(MG.clean_price_rows(raw.where(F.col("date_added") < F.lit(d)), buckets),
+                           path, (MG.BUCKET,))
+    batch = raw.where(F.col("date_added") == F.lit(d))
+    MG.merge_price_load(spark, path, batch, buckets)
+    return MG.price_actions(spark.read.parquet(path), batch, d)
+
+
+def upsert_statements(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """Applies the income-statement loads one at a time, oldest first, as
+    merges by symbol and year, and returns the merged table."""
+    from stockwright.operators import merge as MG
+    raw = market(spark, root).raw("income_statement")
+    # One date per monthly load: a short list.
+    loads = sorted(r[0] for r in raw.select("date_added").distinct().collect())
+    path = f"{work_dir(spark, 'statements')}/income_statement"
+    for d in loads:
+        MG.merge_statement_load(spark, path, raw.where(F.col("date_added") == F.lit(d)), buckets)
+    return spark.read.parquet(path).select("symbol", "calendarYear", *MG.STATEMENT_VALUES, "date_added",
+                                           "versions")
+
+
+# ------------------------------------------------------------ streams
+
+def _streamed_prices(spark: SparkSession, root: str, files_per_batch: int, stop_after: int | None) -> str:
+    """Lands every raw price load, streams the landing folder into the
+    clean tables, stopping once after ``stop_after`` batches and restarting
+    from the checkpoint; returns the store folder."""
+    from stockwright.streaming import prices as S
+    base = work_dir(spark, "price-stream")
+    raw = market(spark, root).raw("historical_prices")
+    landing, store_dir, ckpt = f"{base}/landing", f"{base}/store", f"{base}/checkpoint"
+    S.land_loads(raw, landing)
+    schema = spark.read.parquet(landing).schema
+    if stop_after is not None:
+        S.run_price_stream(spark, landing, schema, store_dir, ckpt, files_per_batch, stop_after)
+    S.run_price_stream(spark, landing, schema, store_dir, ckpt, files_per_batch)
+    return store_dir
+
+
+def stream_price_ingest(spark: SparkSession, root: str, files_per_batch: int = 16,
+                        stop_after: int | None = 2) -> DataFrame:
+    """The clean price table built by the price stream, after a stop and a
+    restart part-way through."""
+    from stockwright.streaming import prices as S
+    return S.clean_table(spark, _streamed_prices(spark, root, files_per_batch, stop_after))
+
+
+def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int = 16,
+                        stop_after: int | None = 2) -> DataFrame:
+    """Each symbol's latest valid close as maintained by the price stream."""
+    from stockwright.streaming import prices as S
+    return S.latest_close_table(spark, _streamed_prices(spark, root, files_per_batch, stop_after))

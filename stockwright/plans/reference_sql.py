@@ -29,6 +29,7 @@ CHECKED_JOBS = (
     "company_score", "fair_price", "holdings_report", "growth_screen", "near_cross_holdings",
     "sector_leaders", "holdings_valuation", "portfolio_vs_benchmark", "strategy_rebalance",
     "price_quality_report", "statement_restatements", "snapshot_changes", "currency_mismatch_report",
+    "upsert_price_load", "upsert_statements", "stream_price_ingest", "stream_latest_close",
 )
 
 
