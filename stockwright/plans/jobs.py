@@ -22,7 +22,7 @@ from stockwright.operators import reports as RP
 from stockwright.plans import refresh as RF
 from stockwright.plans.market import Market
 from stockwright.sources import store
-from stockwright.session import work_dir
+from stockwright.session import checkpoint_dir, work_dir
 
 
 def market(spark: SparkSession, root: str, **settings) -> Market:
@@ -346,7 +346,7 @@ def refresh_audit_log(spark: SparkSession, root: str, as_of=None, exchanges=DEFA
     return RF.read_log(spark, warehouse).select("proc_name", "exchange", "executed_at", "row_count")
 
 
-def refresh_exchange(spark: SparkSession, root: str, exchange: str = "NSE", as_of=None) -> DataFrame:
+def refresh_exchange(spark: SparkSession, root: str, exchange: str = "NASDAQ", as_of=None) -> DataFrame:
     """A full refresh, then a refresh of one exchange only. Per stored table
     and exchange: rows, and whether the second run rewrote the partition
     (only the chosen exchange's partitions are rewritten)."""
@@ -379,10 +379,12 @@ def resume_refresh_after_stop(spark: SparkSession, root: str, stop_after: int =
     log = RF.read_log(spark, warehouse)
     out = log.groupBy("proc_name", "exchange").agg(
         F.max("row_count").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("finishes"))
-    done_first = spark.createDataFrame([(p, e) for p, e in first], "proc_name string, exchange string")
-    return out.join(done_first.withColumn("_first", F.lit(True)), ["proc_name", "exchange"], "left") \
-        .select("proc_name", "exchange", "row_count", "finishes",
-                F.col("_first").isNull().alias("done_after_resume"))
+    done_first = spark.createDataFrame([(p, e) for p, e in first], "proc_name string, exchange string") \
+        .withColumn("_first", F.lit(True)).alias("f")
+    same = (F.col("o.proc_name") == F.col("f.proc_name")) & F.col("o.exchange").eqNullSafe(F.col("f.exchange"))
+    return out.alias("o").join(done_first, same, "left").select(
+        "o.proc_name", "o.exchange", "o.row_count", "o.finishes",
+        F.col("f._first").isNull().alias("done_after_resume"))
 
 
 def reset_derived_layer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -395,7 +397,8 @@ def reset_derived_layer(spark: SparkSession, root: str, as_of=None) -> DataFrame
     filled = RF.stored_summary(spark, warehouse).groupBy("table_name").agg(F.sum("rows").alias("rows_refreshed"))
     filled = spark.createDataFrame(filled.collect(), filled.schema)
     RF.reset_derived_layer(spark, root, warehouse, "truncate")
-    after = {name: spark.read.parquet(f"{warehouse}/{name}").count() for name in RF.DERIVED_TABLES}
+    after = {name: store.read(spark, store.table_path(warehouse, name), filled.schema).count()
+             for name in RF.DERIVED_TABLES}
     log_rows = RF.read_log(spark, warehouse).count()
     kept = spark.createDataFrame([(n, c) for n, c in after.items()], "table_name string, rows_after_truncate bigint")
     return filled.join(kept, "table_name", "right").select(
@@ -465,3 +468,28 @@ def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int = 1
     """Each symbol's latest valid close as maintained by the price stream."""
     from stockwright.streaming import prices as S
     return S.latest_close_table(spark, _streamed_prices(spark, root, files_per_batch, stop_after))
+
+
+# ------------------------------------------------------------ models
+
+def _model_examples(spark: SparkSession, root: str) -> DataFrame:
+    from stockwright.operators import models as ML
+    checkpoint_dir(spark)
+    m = market(spark, root)
+    metrics = C.vendor_metrics(m.raw("key_metrics"), m.raw("financial_growth"))
+    returns = P.annual_returns(m.valid_prices_all, years=None)
+    return ML.next_year_examples(metrics, returns).checkpoint(eager=True)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest ranking of yearly metrics as predictors of beating the
+    next year's median return."""
+    from stockwright.operators import models as ML
+    return ML.feature_importance(_model_examples(spark, root))
+
+
+def pca_classifier(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Held-out accuracy of a neural network on principal components of
+    yearly metrics, against the majority-label baseline."""
+    from stockwright.operators import models as ML
+    return ML.pca_classifier(_model_examples(spark, root), k=k)

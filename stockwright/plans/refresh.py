@@ -129,9 +129,12 @@ def refresh(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[
         for name, build in stage.tables:
             df = with_exchange(m, build(m)).where(F.col(store.EXCHANGE).isin(todo))
             store.write_partitions(df, store.table_path(warehouse, name))
-        counted = spark.read.parquet(store.table_path(warehouse, stage.counted))
-        per_ex = {r[0]: r[1] for r in counted.where(F.col(store.EXCHANGE).isin(todo))
-                  .groupBy(store.EXCHANGE).count().collect()}
+        counted_path = store.table_path(warehouse, stage.counted)
+        per_ex = {}
+        if store.has_data(spark, counted_path):
+            counted = spark.read.parquet(counted_path)
+            per_ex = {r[0]: r[1] for r in counted.where(F.col(store.EXCHANGE).isin(todo))
+                      .groupBy(store.EXCHANGE).count().collect()}
         log_rows(spark, warehouse, run_id, stage.proc_name, {e: per_ex.get(e, 0) for e in todo})
         written += 1
     return run_id
@@ -142,12 +145,15 @@ def stored_summary(spark: SparkSession, warehouse: str, names: Sequence[str] = D
     parts = []
     for name in names:
         path = store.table_path(warehouse, name)
-        if not store.exists(spark, path):
+        if not store.has_data(spark, path):
             continue
         df = spark.read.parquet(path).select(store.EXCHANGE, F.col("_metadata.file_modification_time").alias("t"))
         parts.append(df.groupBy(store.EXCHANGE).agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                                                      F.max("t").alias("written_at"))
                      .select(F.lit(name).alias("table_name"), store.EXCHANGE, "rows", "written_at"))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, exchangeShortName string, rows bigint, "
+                                         "written_at timestamp")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

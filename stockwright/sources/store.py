@@ -30,9 +30,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one Parquet data file (an emptied
+    table keeps its folder but no files)."""
+    if not exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    it = p.getFileSystem(conf).listFiles(p, True)
+    while it.hasNext():
+        if it.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The dataset at ``path``; an empty frame of ``schema`` when it is absent."""
-    if exists(spark, path):
+    """The dataset at ``path``; an empty frame of ``schema`` when it holds no data."""
+    if has_data(spark, path):
         return spark.read.parquet(path)
     if schema is None:
         raise FileNotFoundError(path)
