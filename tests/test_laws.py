@@ -97,7 +97,7 @@ def test_feature_importance_finds_planted_signal(spark):
 
 def test_pca_classifier_beats_baseline_on_planted_signal(spark):
     r = ML.pca_classifier(planted(spark), k=len(ML.FEATURES)).collect()[0]
-    assert r.n_train == 360 and r.n_test == 40
+    assert r.n_train == 320 and r.n_test == 80
     assert r.accuracy > r.baseline
 
 
