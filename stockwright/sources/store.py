@@ -73,3 +73,8 @@ def symbol_bucket(buckets: int, symbol: str | Column = "symbol") -> Column:
     """A stable hash bucket of the symbol, the partition key of merged tables."""
     c = F.col(symbol) if isinstance(symbol, str) else symbol
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def publish_snapshot(df: DataFrame, path: str, column: str = "snapshot_dt") -> None:
+    """Stores a dated report, replacing only the snapshot of its date."""
+    write_partitions(df, path, (column,))
