@@ -108,3 +108,26 @@ def market_cap_band(snapshots: DataFrame, bands: CapBands = CapBands(),
     for ex, b in reversed(list(by_exchange)):
         label = F.when(F.col("exchangeShortName") == ex.strip().upper(), cap_label(cap, b)).otherwise(label)
     return snapshots.select("symbol", "exchangeShortName", "marketCap", label.alias("company_cap"))
+
+
+def dividend_summary(cash_flow_latest: DataFrame, income: DataFrame, shares: DataFrame,
+                     averages: DataFrame, scope: DataFrame) -> DataFrame:
+    """Per symbol in scope, from its latest cash-flow year: dividends paid
+    (as a positive amount), the payout ratio over that year's net income
+    (NULL without a profit), dividend per share and the yield in percent at
+    the latest valid close. Amounts stay in the statement's currency."""
+    paid = (-F.col("dividendsPaid")).cast("bigint")
+    df = (cash_flow_latest.select("symbol", "calendarYear", paid.alias("dividends_paid"))
+          .join(scope.select("symbol", "exchangeShortName"), "symbol")
+          .join(income.select("symbol", "calendarYear", F.col("netIncome").alias("net_income")),
+                ["symbol", "calendarYear"], "left")
+          .join(shares.select("symbol", "outstandingShares"), "symbol", "left")
+          .join(averages.select("symbol", "latest_close_price"), "symbol", "left"))
+    ni = F.col("net_income")
+    dps = safe_div("dividends_paid", "outstandingShares")
+    return df.select(
+        "symbol", "exchangeShortName", F.col("calendarYear").cast("int").alias("calendarYear"),
+        "dividends_paid", "net_income",
+        F.when(ni > 0, safe_div("dividends_paid", ni)).alias("payout_ratio"),
+        "outstandingShares", dps.alias("dividend_per_share"), "latest_close_price",
+        (safe_div(dps, F.col("latest_close_price")) * 100.0).alias("dividend_yield"))

@@ -493,3 +493,10 @@ def pca_classifier(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     yearly metrics, against the majority-label baseline."""
     from stockwright.operators import models as ML
     return ML.pca_classifier(_model_examples(spark, root), k=k)
+
+
+def dividend_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest dividends, payout ratio, dividend per share and yield per stock."""
+    from stockwright.operators import ratios as R
+    m = market(spark, root, as_of=as_date(as_of))
+    return R.dividend_summary(m.cash_flow_latest, m.income, m.shares, m.averages, m.scope)

@@ -238,3 +238,15 @@ def test_label_bands(spark):
     assert got == ["poor", "good", "fair", "poor", None]
     got = [r[0] for r in df.select(band_label(F.col("x"), Band(0.5, 0.0))).collect()]
     assert got == ["poor", "fair", "good", "good", None]
+
+
+def test_dividend_summary_case(spark):
+    cf = spark.createDataFrame([("A", 2024, -50), ("B", 2024, 0)], "symbol string, calendarYear int, dividendsPaid bigint")
+    inc = spark.createDataFrame([("A", 2024, 200), ("B", 2024, -10)], "symbol string, calendarYear int, netIncome bigint")
+    sh = spark.createDataFrame([("A", 10), ("B", 0)], "symbol string, outstandingShares bigint")
+    px = spark.createDataFrame([("A", 25.0), ("B", 3.0)], "symbol string, latest_close_price double")
+    out = {r.symbol: r for r in R.dividend_summary(cf, inc, sh, px, scope(spark, "A", "B")).collect()}
+    a = out["A"]
+    assert (a.dividends_paid, a.payout_ratio, a.dividend_per_share, a.dividend_yield) == (50, 0.25, 5.0, 20.0)
+    b = out["B"]
+    assert (b.payout_ratio, b.dividend_per_share, b.dividend_yield) == (None, None, None)
