@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.config import as_date
+from stockwright.functions import safe_div
 from stockwright.operators.analysis import ALL_LABELS, GROWTH_LABELS
 from stockwright.operators.portfolio import active_positions
 
@@ -124,3 +125,28 @@ def sector_pe_quantiles(view: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("final_pe_ratio", [0.5, 0.9], accuracy).alias("_q"))
     return out.select("exchangeShortName", "sector", "n", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"))
+
+
+def sector_relative_valuation(view: DataFrame) -> DataFrame:
+    """Each stock's P/E and P/B over the median of its exchange and sector
+    (medians of positive values only), the number of peers, and a rank by
+    relative P/E within the sector (1 = cheapest; stocks without a relative
+    P/E are not ranked). Medians are exact; a group holds one sector's
+    stocks, so it is bounded by the listings, not by rows."""
+    df = (view.select("symbol", "exchangeShortName", F.trim("sector").alias("sector"), "final_pe_ratio",
+                      "pbratio")
+          .where(F.col("sector").isNotNull() & (F.col("sector") != "")))
+    pe, pb = F.col("final_pe_ratio"), F.col("pbratio")
+    med = df.groupBy("exchangeShortName", "sector").agg(
+        F.percentile(F.when(pe > 0, pe), 0.5).alias("sector_median_pe"),
+        F.percentile(F.when(pb > 0, pb), 0.5).alias("sector_median_pb"),
+        F.count(F.lit(1)).cast("bigint").alias("peers"))
+    df = df.join(med, ["exchangeShortName", "sector"])
+    rel_pe = F.when(pe > 0, safe_div(pe, "sector_median_pe"))
+    rel_pb = F.when(pb > 0, safe_div(pb, "sector_median_pb"))
+    df = df.withColumn("pe_vs_sector", rel_pe).withColumn("pb_vs_sector", rel_pb)
+    w = Window.partitionBy("exchangeShortName", "sector", F.col("pe_vs_sector").isNull()) \
+        .orderBy("pe_vs_sector", "symbol")
+    rank = F.when(F.col("pe_vs_sector").isNotNull(), F.row_number().over(w)).cast("int")
+    return df.select("symbol", "exchangeShortName", "sector", "final_pe_ratio", "sector_median_pe", "pe_vs_sector",
+                     "pbratio", "sector_median_pb", "pb_vs_sector", "peers", rank.alias("cheapness_rank"))

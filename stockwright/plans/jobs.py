@@ -500,3 +500,8 @@ def dividend_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     from stockwright.operators import ratios as R
     m = market(spark, root, as_of=as_date(as_of))
     return R.dividend_summary(m.cash_flow_latest, m.income, m.shares, m.averages, m.scope)
+
+
+def sector_relative_valuation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """P/E and P/B of each stock against its exchange and sector medians."""
+    return RP.sector_relative_valuation(market(spark, root, as_of=as_date(as_of)).view)

@@ -250,3 +250,16 @@ def test_dividend_summary_case(spark):
     assert (a.dividends_paid, a.payout_ratio, a.dividend_per_share, a.dividend_yield) == (50, 0.25, 5.0, 20.0)
     b = out["B"]
     assert (b.payout_ratio, b.dividend_per_share, b.dividend_yield) == (None, None, None)
+
+
+def test_sector_relative_valuation_case(spark):
+    from stockwright.operators.reports import sector_relative_valuation
+    rows = [("A", "NYSE", "Tech ", 10.0, 1.0), ("B", "NYSE", "Tech", 20.0, 2.0), ("C", "NYSE", "Tech", 30.0, 3.0),
+            ("D", "NYSE", "Tech", -5.0, None), ("E", "NYSE", " ", 9.0, 1.0)]
+    view = spark.createDataFrame(rows, "symbol string, exchangeShortName string, sector string, "
+                                       "final_pe_ratio double, pbratio double")
+    out = {r.symbol: r for r in sector_relative_valuation(view).collect()}
+    assert set(out) == {"A", "B", "C", "D"}
+    assert out["B"].sector_median_pe == 20.0 and out["A"].pe_vs_sector == 0.5 and out["C"].pb_vs_sector == 1.5
+    assert [out[s].cheapness_rank for s in "ABCD"] == [1, 2, 3, None]
+    assert out["A"].peers == 4
