@@ -332,11 +332,20 @@ def price_sample_by_exchange(spark: SparkSession, root: str, fraction: float = 0
 # ------------------------------------------------------------ stored refresh
 
 def full_refresh(spark: SparkSession, root: str, as_of=None, exchanges=DEFAULT_EXCHANGES) -> DataFrame:
-    """Rebuilds every derived table for all exchanges into a fresh warehouse
-    folder and returns what was stored: rows per table and exchange."""
+    """The whole monthly run into a fresh warehouse folder: conformed tables,
+    every derived table for all exchanges and the dated holdings report.
+    Returns what was stored: rows per table and exchange (conformed tables
+    have no exchange; the report is keyed by its snapshot date)."""
     warehouse = work_dir(spark, "warehouse")
-    RF.refresh(spark, root, warehouse, exchanges, as_of)
-    return RF.stored_summary(spark, warehouse).select("table_name", "exchangeShortName", "rows")
+    RF.monthly_run(spark, root, warehouse, exchanges, as_of)
+    loads = RF.read_load_log(spark, warehouse).select(
+        F.concat(F.lit("conformed/"), "table_name").alias("table_name"),
+        F.lit(None).cast("string").alias("exchangeShortName"), F.col("row_count").alias("rows"))
+    report = spark.read.parquet(f"{warehouse}/holdings_report").groupBy("snapshot_dt").count().select(
+        F.lit("holdings_report").alias("table_name"), F.col("snapshot_dt").cast("string").alias("exchangeShortName"),
+        F.col("count").cast("bigint").alias("rows"))
+    derived = RF.stored_summary(spark, warehouse).select("table_name", "exchangeShortName", "rows")
+    return loads.unionByName(derived).unionByName(report)
 
 
 def refresh_audit_log(spark: SparkSession, root: str, as_of=None, exchanges=DEFAULT_EXCHANGES) -> DataFrame:

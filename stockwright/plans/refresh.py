@@ -179,3 +179,91 @@ def reset_derived_layer(spark: SparkSession, root: str, warehouse: str, mode: st
              .partitionBy(store.EXCHANGE).parquet(path))
             done.append(name)
     return done
+
+
+# ------------------------------------------------------------ conformed tables
+
+LOAD_LOG = "load_history"
+LOAD_LOG_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("executed_at", T.TimestampType(), False),
+    T.StructField("row_count", T.LongType(), True),
+])
+BUCKETS = 64
+
+
+def load_conformed(spark: SparkSession, root: str, warehouse: str, buckets: int = BUCKETS,
+                   tables: dict[str, DataFrame] | None = None) -> dict[str, int]:
+    """Writes the conformed tables of one load under ``warehouse``:
+
+    - the symbol master (replaced whole) and the latest screener snapshot,
+      sector P/E, share count, rating and vendor-metric tables;
+    - the screener loads, one partition per load date, so appending the
+      same load again replaces it;
+    - the clean daily prices and the three statements, partitioned by a
+      symbol bucket and sorted by symbol and date (or year) within files;
+    - rows whose chosen close is unusable, in ``price_rejects``;
+    - collisions of the vendor's unique keys, in ``key_collisions``.
+
+    Each table's row count goes to the load log; the counts are returned.
+    """
+    from stockwright.operators import conform as C
+    from stockwright.operators import quality as Q
+    m = Market(spark, root, tables=tables, materialize=False)
+    bucket = store.symbol_bucket(buckets).alias("bucket")
+    prices = m.price_history.select("*", bucket)
+    outputs: dict[str, tuple[DataFrame, tuple[str, ...] | None]] = {
+        "symbol_master": (m.symbols, None),
+        "exchange_snapshots": (m.snapshots, None),
+        "screener_loads": (m.raw("stock_screener"), ("date_added",)),
+        "sector_pe_latest": (m.sector_pe, None),
+        "shares_latest": (m.shares, None),
+        "ratings_latest": (m.ratings, None),
+        "vendor_metrics": (C.vendor_metrics(m.raw("key_metrics"), m.raw("financial_growth")), None),
+        "clean_prices": (prices.sortWithinPartitions("symbol", "date"), ("bucket",)),
+        "price_rejects": (prices.where(~F.col("valid")), ("bucket",)),
+        "income_statement": (C.income_statements(m.raw("income_statement")).select("*", bucket)
+                             .sortWithinPartitions("symbol", "calendarYear"), ("bucket",)),
+        "balance_sheet": (C.balance_sheets(m.raw("balance_sheet")).select("*", bucket)
+                          .sortWithinPartitions("symbol", "calendarYear"), ("bucket",)),
+        "cash_flow_statement": (C.cash_flow_statements(m.raw("cash_flow_statement")).select("*", bucket)
+                                .sortWithinPartitions("symbol", "calendarYear"), ("bucket",)),
+        "key_collisions": (Q.check_unique_keys({t: m.raw(t) for t in Q.SOURCE_KEYS}), None),
+    }
+    counts = {}
+    for name, (df, parts) in outputs.items():
+        path = store.table_path(warehouse, f"conformed/{name}")
+        if parts is None:
+            store.replace(df, path)
+        else:
+            store.write_partitions(df, path, parts)
+        counts[name] = store.read(spark, path, df.schema).count()
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log = spark.createDataFrame([(n, now, int(c)) for n, c in counts.items()], LOAD_LOG_SCHEMA)
+    store.append(log, store.table_path(warehouse, LOAD_LOG))
+    return counts
+
+
+def read_load_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    return store.read(spark, store.table_path(warehouse, LOAD_LOG), LOAD_LOG_SCHEMA)
+
+
+def publish_reports(spark: SparkSession, root: str, warehouse: str, as_of=None) -> int:
+    """Stores the holdings report as a table partitioned by snapshot date,
+    replacing only that date's snapshot; returns its row count."""
+    from stockwright.operators.reports import holdings_report
+    m = Market(spark, root, as_of=as_date(as_of))
+    report = holdings_report(m.holdings, m.analysis, m.score, m.ratings, m.view, m.fair_price, m.as_of)
+    path = store.table_path(warehouse, "holdings_report")
+    store.publish_snapshot(report, path)
+    return spark.read.parquet(path).where(F.col("snapshot_dt") == F.lit(m.as_of)).count()
+
+
+def monthly_run(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[str] = DEFAULT_EXCHANGES,
+                as_of=None, run_id: str | None = None) -> str:
+    """The whole monthly run in dependency order: conformed tables, every
+    derived table for all exchanges, then the dated holdings report."""
+    load_conformed(spark, root, warehouse)
+    run_id = refresh(spark, root, warehouse, exchanges, as_of, run_id)
+    publish_reports(spark, root, warehouse, as_of)
+    return run_id

@@ -83,3 +83,12 @@ def test_reset_empties_derived_tables_and_keeps_log(spark, tiny):
     assert all(r.rows_after_truncate == 0 for r in rows)
     assert any(r.rows_refreshed > 0 for r in rows)
     assert all(r.run_log_rows == 49 for r in rows)
+
+
+def test_monthly_run_stores_conformed_derived_and_report(spark, tiny):
+    out = {(r.table_name, r.exchangeShortName): r.rows for r in jobs.full_refresh(spark, tiny).collect()}
+    assert out[("conformed/clean_prices", None)] == jobs.load_price_history(spark, tiny).count()
+    assert out[("conformed/symbol_master", None)] == jobs.load_symbol_master(spark, tiny).count()
+    assert out[("holdings_report", "2026-12-31")] == jobs.holdings_report(spark, tiny).count()
+    per_ex = {ex: n for (t, ex), n in out.items() if t == "decision_view"}
+    assert sum(per_ex.values()) == jobs.decision_view(spark, tiny).count()
