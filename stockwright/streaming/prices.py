@@ -4,18 +4,19 @@ close, kept current as loads arrive, restartable after a stop.
 Raw loads land in a folder partitioned by load date; a file stream reads
 it. Each micro-batch goes through ``foreachBatch``:
 
-1. its raw rows are stored in a raw layer partitioned by (symbol bucket,
-   batch id), overwriting that batch's partitions, so a batch replayed
-   after a restart replaces itself instead of adding twice;
-2. the clean rows (latest load wins, copies and loads counted) are rebuilt
-   from the raw layer for the buckets the batch touched, and those buckets
-   of the clean table are replaced;
-3. each touched symbol's latest valid close is rebuilt the same way.
-
-Late rows (older days in a later load) and revisions just land in the raw
-layer and win or lose by load date, so nothing is dropped. The stream's
-checkpoint records which files each batch read, so a restart resumes with
-the first unfinished batch.
+1. the batch is reduced to one row per (symbol, date): its best row (by
+   load date, then a non-NULL close, then the greatest values, the same
+   order as the batch conformer), its copies and the set of its loads;
+2. the stored clean state of the symbol buckets the batch touches is read
+   (one row per key, not the raw copies), merged key by key (the better row
+   wins, copies add up, load sets unite) and those buckets are replaced;
+3. each touched symbol's latest valid close is rebuilt from the merged rows.
+
+Every stored key records the last batch applied to it. A batch replayed
+after a restart skips the keys that already hold it, so nothing is counted
+twice. Late rows (older days in a later load) and revisions simply merge, so
+nothing is dropped. The stream's checkpoint records which files each batch
+read, so a restart resumes with the first unfinished batch.
 """
 
 from __future__ import annotations
@@ -24,13 +25,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.operators.conform import PRICE_VALUES, clean_prices
+from stockwright.operators.conform import valid_close
 from stockwright.sources import store
 
 BUCKET = "bucket"
-BATCH = "batch_id"
 CLEAN_COLUMNS = ("symbol", "date", "close", "adjClose", "date_added", "valid", "copies", "loads")
 LATEST_COLUMNS = ("symbol", "date", "close", "date_added")
+# Values after the preference keys, in the conformer's order.
+ORDERED_VALUES = ("close", "open", "high", "low", "adjClose", "volume", "vwap")
+
+
+def best_row():
+    """The ordering struct of a raw price row: the greatest one wins."""
+    inner = F.struct(F.col("close").isNotNull().alias("_k0"), F.col("close").alias("_k1"),
+                     *[F.col(c) for c in ORDERED_VALUES])
+    return F.struct(F.col("date_added").alias("_load"), inner.alias("_m"))
+
+
+def flatten(state: DataFrame) -> DataFrame:
+    """Clean rows from stored state."""
+    return state.select("symbol", "date", F.col("best._m.close").alias("close"),
+                        F.col("best._m.adjClose").alias("adjClose"), F.col("best._load").alias("date_added"),
+                        valid_close(F.col("best._m.close")).alias("valid"), "copies",
+                        F.size("load_set").cast("bigint").alias("loads"))
 
 
 class StreamStopped(RuntimeError):
@@ -48,8 +65,8 @@ class PriceStreamSink:
 
     ``stop_after`` makes a run raise ``StreamStopped`` after that many
     batches have been fully applied, in the middle of the next one (after
-    its raw rows are stored, before the clean table is updated): the
-    hardest point to restart from.
+    its clean rows are stored, before the latest closes are): the hardest
+    point to restart from.
     """
 
     def __init__(self, store_dir: str, buckets: int = 16, stop_after: int | None = None):
@@ -59,11 +76,7 @@ class PriceStreamSink:
         self.applied = 0
 
     @property
-    def raw_path(self) -> str:
-        return f"{self.store_dir}/raw_prices"
-
-    @property
-    def clean_path(self) -> str:
+    def state_path(self) -> str:
         return f"{self.store_dir}/clean_prices"
 
     @property
@@ -72,20 +85,38 @@ class PriceStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn(BUCKET, store.symbol_bucket(self.buckets)).withColumn(BATCH, F.lit(batch_id))
-        rows = rows.checkpoint(eager=True)
+        new = (batch.groupBy("symbol", "date")
+               .agg(F.max(best_row()).alias("best"), F.count(F.lit(1)).cast("bigint").alias("copies"),
+                    F.collect_set("date_added").alias("load_set"))
+               .withColumn(BUCKET, store.symbol_bucket(self.buckets)))
+        new = new.checkpoint(eager=True)
         # At most the bucket count: a short list.
-        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
         if not touched:
             return
-        store.write_partitions(rows, self.raw_path, (BUCKET, BATCH))
+        old = spark.read.parquet(self.state_path).where(F.col(BUCKET).isin(touched)) \
+            if store.has_data(spark, self.state_path) else None
+        if old is None:
+            merged = new.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+        else:
+            j = old.alias("o").join(new.alias("n"), ["symbol", "date", BUCKET], "full")
+            apply = F.col("n.best").isNotNull() & (
+                F.col("o.last_batch").isNull() | (F.col("o.last_batch") < F.lit(batch_id)))
+            merged = j.select(
+                "symbol", "date",
+                F.when(apply, F.greatest("o.best", "n.best")).otherwise(F.col("o.best")).alias("best"),
+                F.when(apply, F.coalesce("o.copies", F.lit(0)) + F.col("n.copies"))
+                .otherwise(F.col("o.copies")).alias("copies"),
+                F.when(apply, F.array_union(F.coalesce("o.load_set", F.array().cast("array<date>")),
+                                            F.col("n.load_set"))).otherwise(F.col("o.load_set")).alias("load_set"),
+                F.when(apply, F.lit(batch_id).cast("bigint")).otherwise(F.col("o.last_batch")).alias("last_batch"),
+                BUCKET)
+        # Written from a checkpoint: the stored buckets were read to make it.
+        merged = merged.checkpoint(eager=True)
+        store.write_partitions(merged, self.state_path, (BUCKET,))
         if self.stop_after is not None and self.applied >= self.stop_after:
             raise StreamStopped(f"stopped in batch {batch_id}")
-        raw = spark.read.parquet(self.raw_path).where(F.col(BUCKET).isin(touched)).drop(BATCH)
-        clean = clean_prices(raw.drop(BUCKET), values=PRICE_VALUES, with_counts=True)
-        clean = clean.select(*CLEAN_COLUMNS, store.symbol_bucket(self.buckets).alias(BUCKET))
-        clean = clean.checkpoint(eager=True)
-        store.write_partitions(clean, self.clean_path, (BUCKET,))
+        clean = flatten(merged).withColumn(BUCKET, store.symbol_bucket(self.buckets))
         latest = (clean.where(F.col("valid")).groupBy("symbol", BUCKET)
                   .agg(F.max_by(F.struct("date", "close", "date_added"), "date").alias("_l"))
                   .select("symbol", "_l.date", "_l.close", "_l.date_added", BUCKET))
@@ -120,7 +151,7 @@ def run_price_stream(spark: SparkSession, landing: str, schema, store_dir: str,
 
 
 def clean_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/clean_prices").select(*CLEAN_COLUMNS)
+    return flatten(spark.read.parquet(f"{store_dir.rstrip('/')}/clean_prices")).select(*CLEAN_COLUMNS)
 
 
 def latest_close_table(spark: SparkSession, store_dir: str) -> DataFrame:
