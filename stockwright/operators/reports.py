@@ -150,3 +150,34 @@ def sector_relative_valuation(view: DataFrame) -> DataFrame:
     rank = F.when(F.col("pe_vs_sector").isNotNull(), F.row_number().over(w)).cast("int")
     return df.select("symbol", "exchangeShortName", "sector", "final_pe_ratio", "sector_median_pe", "pe_vs_sector",
                      "pbratio", "sector_median_pb", "pb_vs_sector", "peers", rank.alias("cheapness_rank"))
+
+
+def _average_rank(col: str, part: str):
+    """Rank of ``col`` within ``part``, ties sharing their average rank."""
+    w = Window.partitionBy(part).orderBy(col)
+    ties = Window.partitionBy(part, col)
+    return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+
+
+def rating_vs_score(score: DataFrame, view: DataFrame, ratings: DataFrame,
+                    high: int = 4, low: int = 2) -> DataFrame:
+    """Per exchange, how the vendor's rating score agrees with the computed
+    total score over stocks that have both: Spearman's rank correlation
+    (Pearson correlation of average ranks) and the mean total score of
+    highly and poorly rated stocks. A rank window holds one exchange's rated
+    stocks, bounded by its listings."""
+    df = (score.select("symbol", "total_score").where(F.col("total_score").isNotNull())
+          .join(view.select("symbol", "exchangeShortName"), "symbol")
+          .join(ratings.select("symbol", "ratingScore").where(F.col("ratingScore").isNotNull()), "symbol"))
+    df = (df.withColumn("_rs", _average_rank("total_score", "exchangeShortName"))
+          .withColumn("_rr", _average_rank("ratingScore", "exchangeShortName")))
+    out = df.groupBy("exchangeShortName").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.corr("_rs", "_rr").alias("spearman_rho"),
+        F.avg(F.when(F.col("ratingScore") >= high, F.col("total_score"))).alias("mean_score_high_rating"),
+        F.avg(F.when(F.col("ratingScore") <= low, F.col("total_score"))).alias("mean_score_low_rating"))
+    # Rounded to 12 places: a coefficient is not meaningful beyond that, and
+    # it keeps an exact zero from showing as summation noise.
+    rho = F.round(F.col("spearman_rho"), 12)
+    return out.select("exchangeShortName", "n", F.when(~F.isnan(rho), rho).alias("spearman_rho"),
+                      "mean_score_high_rating", "mean_score_low_rating")

@@ -514,3 +514,9 @@ def dividend_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def sector_relative_valuation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """P/E and P/B of each stock against its exchange and sector medians."""
     return RP.sector_relative_valuation(market(spark, root, as_of=as_date(as_of)).view)
+
+
+def rating_vs_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Agreement between the vendor rating and the computed total score, per exchange."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return RP.rating_vs_score(m.score, m.view, m.ratings)

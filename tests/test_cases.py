@@ -263,3 +263,12 @@ def test_sector_relative_valuation_case(spark):
     assert out["B"].sector_median_pe == 20.0 and out["A"].pe_vs_sector == 0.5 and out["C"].pb_vs_sector == 1.5
     assert [out[s].cheapness_rank for s in "ABCD"] == [1, 2, 3, None]
     assert out["A"].peers == 4
+
+
+def test_rating_vs_score_case(spark):
+    from stockwright.operators.reports import rating_vs_score
+    score = spark.createDataFrame([("A", 80), ("B", 60), ("C", 60), ("D", 40)], "symbol string, total_score int")
+    view = spark.createDataFrame([(s, "NYSE") for s in "ABCD"], "symbol string, exchangeShortName string")
+    ratings = spark.createDataFrame([("A", 5), ("B", 3), ("C", 3), ("D", 1)], "symbol string, ratingScore int")
+    r = rating_vs_score(score, view, ratings).collect()[0]
+    assert (r.n, r.spearman_rho, r.mean_score_high_rating, r.mean_score_low_rating) == (4, 1.0, 80.0, 40.0)
