@@ -221,7 +221,6 @@ def load_conformed(spark: SparkSession, root: str, warehouse: str, buckets: int
         "ratings_latest": (m.ratings, None),
         "vendor_metrics": (C.vendor_metrics(m.raw("key_metrics"), m.raw("financial_growth")), None),
         "clean_prices": (prices.sortWithinPartitions("symbol", "date"), ("bucket",)),
-        "price_rejects": (prices.where(~F.col("valid")), ("bucket",)),
         "income_statement": (C.income_statements(m.raw("income_statement")).select("*", bucket)
                              .sortWithinPartitions("symbol", "calendarYear"), ("bucket",)),
         "balance_sheet": (C.balance_sheets(m.raw("balance_sheet")).select("*", bucket)
@@ -231,13 +230,20 @@ def load_conformed(spark: SparkSession, root: str, warehouse: str, buckets: int
         "key_collisions": (Q.check_unique_keys({t: m.raw(t) for t in Q.SOURCE_KEYS}), None),
     }
     counts = {}
-    for name, (df, parts) in outputs.items():
+
+    def write(name: str, df: DataFrame, parts: tuple[str, ...] | None) -> None:
         path = store.table_path(warehouse, f"conformed/{name}")
         if parts is None:
             store.replace(df, path)
         else:
             store.write_partitions(df, path, parts)
         counts[name] = store.read(spark, path, df.schema).count()
+
+    for name, (df, parts) in outputs.items():
+        write(name, df, parts)
+    # Rejects come from the stored clean table, not a second pass over raw prices.
+    stored = spark.read.parquet(store.table_path(warehouse, "conformed/clean_prices"))
+    write("price_rejects", stored.where(~F.col("valid")), ("bucket",))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = spark.createDataFrame([(n, now, int(c)) for n, c in counts.items()], LOAD_LOG_SCHEMA)
     store.append(log, store.table_path(warehouse, LOAD_LOG))
