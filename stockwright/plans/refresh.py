@@ -121,21 +121,21 @@ def refresh(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[
         log_rows(spark, warehouse, run_id, "clean_master_data", {None: m.rates.count()})
     written = 0
     for stage in STAGES:
-        todo = [e for e in exchanges if (stage.proc_name, e) not in done]
-        if not todo:
+        pending = [e for e in exchanges if (stage.proc_name, e) not in done]
+        if not pending:
             continue
         if stop_after is not None and written >= stop_after:
             raise RefreshStopped(f"stopped before {stage.proc_name}; resume with run_id={run_id}")
         for name, build in stage.tables:
-            df = with_exchange(m, build(m)).where(F.col(store.EXCHANGE).isin(todo))
+            df = with_exchange(m, build(m)).where(F.col(store.EXCHANGE).isin(pending))
             store.write_partitions(df, store.table_path(warehouse, name))
         counted_path = store.table_path(warehouse, stage.counted)
         per_ex = {}
         if store.has_data(spark, counted_path):
             counted = spark.read.parquet(counted_path)
-            per_ex = {r[0]: r[1] for r in counted.where(F.col(store.EXCHANGE).isin(todo))
+            per_ex = {r[0]: r[1] for r in counted.where(F.col(store.EXCHANGE).isin(pending))
                       .groupBy(store.EXCHANGE).count().collect()}
-        log_rows(spark, warehouse, run_id, stage.proc_name, {e: per_ex.get(e, 0) for e in todo})
+        log_rows(spark, warehouse, run_id, stage.proc_name, {e: per_ex.get(e, 0) for e in pending})
         written += 1
     return run_id
 

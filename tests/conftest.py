@@ -7,7 +7,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-from stockwright.session import build_session  # noqa: E402
+from stockwright.session import build_session
 
 
 def data_dir() -> str:
