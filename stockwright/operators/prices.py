@@ -192,3 +192,31 @@ def market_beta(daily: DataFrame, stocks: DataFrame, as_of=None, index_symbol: s
         F.count(F.lit(1)).cast("bigint").alias("n_days"))
     return out.where((F.col("n_days") >= min_days) & (F.col("_var") != 0)).select(
         "symbol", safe_div("_cov", "_var").alias("beta"), "n_days")
+
+
+def momentum_signal(valid: DataFrame, as_of=None, lookback_months: int = 12, skip_months: int = 1) -> DataFrame:
+    """Price momentum per symbol: the percent change from the latest valid
+    close on or before as_of minus ``lookback_months`` to the latest on or
+    before as_of minus ``skip_months`` (the last month is skipped, as is
+    usual for momentum), and its rank within the exchange (1 = strongest).
+
+    Both closes come from one conditional aggregate per symbol; the dates
+    used are returned so stale histories are visible. NULL without both
+    closes or with a start close that is not positive; NULL is not ranked.
+    ``valid`` is (symbol, exchangeShortName, date, close) of valid closes.
+    """
+    d = as_date(as_of)
+    end = F.add_months(F.lit(d), -skip_months)
+    start = F.add_months(F.lit(d), -lookback_months)
+    out = valid.groupBy("symbol").agg(
+        F.first("exchangeShortName").alias("exchangeShortName"),
+        F.max(F.when(F.col("date") <= start, F.struct("date", "close"))).alias("_s"),
+        F.max(F.when(F.col("date") <= end, F.struct("date", "close"))).alias("_e"))
+    s0, e0 = F.col("_s.close"), F.col("_e.close")
+    mom = F.when(s0 > 0, (safe_div(e0, s0) - 1.0) * 100.0)
+    out = out.select("symbol", "exchangeShortName", F.col("_s.date").alias("start_date"), s0.alias("start_close"),
+                     F.col("_e.date").alias("end_date"), e0.alias("end_close"), mom.alias("momentum_pct"))
+    w = (Window.partitionBy("exchangeShortName", F.col("momentum_pct").isNull())
+         .orderBy(F.col("momentum_pct").desc(), "symbol"))
+    rank = F.when(F.col("momentum_pct").isNotNull(), F.row_number().over(w)).cast("int")
+    return out.select("*", rank.alias("momentum_rank"))

@@ -520,3 +520,9 @@ def rating_vs_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Agreement between the vendor rating and the computed total score, per exchange."""
     m = market(spark, root, as_of=as_date(as_of))
     return RP.rating_vs_score(m.score, m.view, m.ratings)
+
+
+def momentum_signal(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Twelve-month price momentum, skipping the latest month, ranked per exchange."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return P.momentum_signal(m.valid_prices, m.as_of)

@@ -30,7 +30,7 @@ CHECKED_JOBS = (
     "sector_leaders", "holdings_valuation", "portfolio_vs_benchmark", "strategy_rebalance",
     "price_quality_report", "statement_restatements", "snapshot_changes", "currency_mismatch_report",
     "upsert_price_load", "upsert_statements", "stream_price_ingest", "stream_latest_close",
-    "dividend_summary", "sector_relative_valuation", "rating_vs_score",
+    "dividend_summary", "sector_relative_valuation", "rating_vs_score", "momentum_signal",
 )
 
 

@@ -272,3 +272,15 @@ def test_rating_vs_score_case(spark):
     ratings = spark.createDataFrame([("A", 5), ("B", 3), ("C", 3), ("D", 1)], "symbol string, ratingScore int")
     r = rating_vs_score(score, view, ratings).collect()[0]
     assert (r.n, r.spearman_rho, r.mean_score_high_rating, r.mean_score_low_rating) == (4, 1.0, 80.0, 40.0)
+
+
+def test_momentum_signal_case(spark):
+    rows = [("A", "NYSE", D(2025, 12, 1), 50.0), ("A", "NYSE", D(2026, 11, 2), 75.0),
+            ("A", "NYSE", D(2026, 12, 20), 999.0), ("B", "NYSE", D(2025, 6, 1), 10.0),
+            ("B", "NYSE", D(2026, 10, 1), 11.0), ("C", "NYSE", D(2026, 6, 1), 5.0)]
+    v = spark.createDataFrame(rows, "symbol string, exchangeShortName string, date date, close double")
+    out = {r.symbol: r for r in P.momentum_signal(v, D(2026, 12, 31)).collect()}
+    assert out["A"].momentum_pct == pytest.approx(50.0) and out["A"].end_date == D(2026, 11, 2)
+    assert out["B"].momentum_pct == pytest.approx(10.0)
+    assert (out["A"].momentum_rank, out["B"].momentum_rank) == (1, 2)
+    assert out["C"].momentum_pct is None and out["C"].momentum_rank is None
