@@ -115,3 +115,21 @@ def strategy_rebalance(scores: DataFrame, view: DataFrame, lots: DataFrame, pric
     return df.select("exchange", "symbol", F.col("score").cast("int").alias("score"),
                      cur.alias("current_quantity"), tgt.alias("target_quantity"),
                      (tgt - cur).alias("trade"))
+
+
+def holdings_attribution(lots: DataFrame, returns: DataFrame, index_symbol: str) -> DataFrame:
+    """Per active holding and year: its cost weight among the exchange's
+    holdings with a return that year, its annual return, its contribution
+    (weight times return; contributions of an exchange and year sum to the
+    portfolio return) and its contribution to the excess over the index."""
+    pos = active_positions(lots).select("symbol", "exchange", "cost")
+    r = returns.select("symbol", "year", "rate_of_return").where(F.col("rate_of_return").isNotNull())
+    df = pos.join(r, "symbol")
+    totals = df.groupBy("exchange", "year").agg(F.sum("cost").alias("_total"))
+    idx = r.where(F.col("symbol") == index_symbol).select("year", F.col("rate_of_return").alias("_index"))
+    df = df.join(totals, ["exchange", "year"]).join(idx, "year", "left")
+    weight = safe_div("cost", "_total")
+    return df.select(
+        "exchange", "year", "symbol", weight.alias("weight"), "rate_of_return",
+        (weight * F.col("rate_of_return")).alias("contribution"),
+        (weight * (F.col("rate_of_return") - F.col("_index"))).alias("excess_contribution"))

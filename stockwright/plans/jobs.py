@@ -526,3 +526,10 @@ def momentum_signal(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Twelve-month price momentum, skipping the latest month, ranked per exchange."""
     m = market(spark, root, as_of=as_date(as_of))
     return P.momentum_signal(m.valid_prices, m.as_of)
+
+
+def holdings_attribution(spark: SparkSession, root: str, as_of=None, index_symbol: str | None = None) -> DataFrame:
+    """Each active holding's share of the portfolio's annual and excess return."""
+    m = market(spark, root, as_of=as_date(as_of))
+    returns = P.annual_returns(C.valid_prices(m.clean_prices, m.as_of), m.as_of)
+    return PF.holdings_attribution(m.holdings, returns, index_symbol or m.settings.index_symbol)

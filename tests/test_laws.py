@@ -169,3 +169,14 @@ def test_stream_restart_matches_clean_table(spark, sf001):
 def test_as_of_excludes_later_data(spark, sf001):
     early = jobs.eps_summary(spark, sf001, as_of=dt.date(2023, 12, 31)).collect()
     assert all(r.calendarYear <= 2023 for r in early)
+
+
+def test_attribution_sums_to_portfolio_return(spark, sf001):
+    parts = {}
+    for r in jobs.holdings_attribution(spark, sf001).collect():
+        key = (r.exchange, r.year)
+        parts[key] = parts.get(key, 0.0) + r.contribution
+    whole = {(r.exchange, r.year): r.portfolio_return for r in jobs.portfolio_vs_benchmark(spark, sf001).collect()}
+    assert parts.keys() == whole.keys()
+    for k, v in whole.items():
+        assert parts[k] == pytest.approx(v)
