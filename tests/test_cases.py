@@ -284,3 +284,15 @@ def test_momentum_signal_case(spark):
     assert out["B"].momentum_pct == pytest.approx(10.0)
     assert (out["A"].momentum_rank, out["B"].momentum_rank) == (1, 2)
     assert out["C"].momentum_pct is None and out["C"].momentum_rank is None
+
+
+def test_split_key_violations(spark):
+    from stockwright.operators.quality import split_key_violations
+    schema = "symbol string, calendarYear string, revenue bigint"
+    stored = spark.createDataFrame([("A", "2023", 10)], schema)
+    batch = spark.createDataFrame([("A", "2023", 10), ("A", "2024", 12), ("B", "2024", 5), ("B", "2024", 6),
+                                   ("C", None, 1), ("C", None, 1)], schema)
+    clean, bad = split_key_violations(stored, batch, ["symbol", "calendarYear"])
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([("A", "2024", 12), ("C", None, 1),
+                                                                   ("C", None, 1)], key=str)
+    assert sorted(map(tuple, bad.collect())) == [("A", "2023", 10), ("B", "2024", 5), ("B", "2024", 6)]
