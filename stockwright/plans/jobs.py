@@ -533,3 +533,15 @@ def holdings_attribution(spark: SparkSession, root: str, as_of=None, index_symbo
     m = market(spark, root, as_of=as_date(as_of))
     returns = P.annual_returns(C.valid_prices(m.clean_prices, m.as_of), m.as_of)
     return PF.holdings_attribution(m.holdings, returns, index_symbol or m.settings.index_symbol)
+
+
+def piotroski_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Piotroski F-score per stock and fiscal year: nine tests of each year's
+    statements against the year before."""
+    from stockwright.operators import strength as ST
+    m = market(spark, root, as_of=as_date(as_of))
+    income, balance, cash_flow = (
+        C.statements(m.raw(name), cols, m.as_of)
+        for name, cols in (("income_statement", ST.INCOME_COLUMNS), ("balance_sheet", ST.BALANCE_COLUMNS),
+                           ("cash_flow_statement", ST.CASH_FLOW_COLUMNS)))
+    return ST.fscore(income, balance, cash_flow, m.scope)

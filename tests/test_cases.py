@@ -296,3 +296,35 @@ def test_split_key_violations(spark):
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([("A", "2024", 12), ("C", None, 1),
                                                                    ("C", None, 1)], key=str)
     assert sorted(map(tuple, bad.collect())) == [("A", "2023", 10), ("B", "2024", 5), ("B", "2024", 6)]
+
+
+def test_piotroski_score_case(spark):
+    from stockwright.operators import strength as ST
+    inc = spark.createDataFrame(
+        [("A", 2023, 100, 40, 10, 1000), ("A", 2024, 150, 66, 12, 1000),
+         ("B", 2020, 100, 40, 10, 10), ("B", 2022, 100, 40, 10, 10),
+         ("C", 2023, 100, 50, -5, 10), ("C", 2024, 100, 50, -5, 0),
+         ("D", 2023, 100, 40, 10, 10), ("D", 2024, 100, 40, 10, 10)],
+        "symbol string, calendarYear int, revenue bigint, grossProfit bigint, netIncome bigint, "
+        "weightedAverageShsOut bigint")
+    bal = spark.createDataFrame(
+        [("A", 2023, 200, 50, 25, 80), ("A", 2024, 200, 60, 20, 60),
+         ("B", 2020, 100, 10, 10, 1), ("B", 2022, 100, 10, 10, 1),
+         ("C", 2023, 100, 10, 10, None), ("C", 2024, 0, 10, 0, 5),
+         ("D", 2023, 100, 10, 10, 1), ("D", 2024, 100, 10, 10, 1)],
+        "symbol string, calendarYear int, totalAssets bigint, totalCurrentAssets bigint, "
+        "totalCurrentLiabilities bigint, totalDebt bigint")
+    cf = spark.createDataFrame(
+        [("A", 2023, 15), ("A", 2024, 9), ("B", 2020, 1), ("B", 2022, 1), ("C", 2023, -1), ("C", 2024, -2),
+         ("D", 2023, 1), ("D", 2024, 1)],
+        "symbol string, calendarYear int, operatingCashFlow bigint")
+    out = {(r.symbol, r.calendarYear): r for r in ST.fscore(inc, bal, cf, scope(spark, "A", "B", "C")).collect()}
+    # Only years that follow a fiscal year on file, for symbols in scope.
+    assert set(out) == {("A", 2024), ("C", 2024)}
+    a = out[("A", 2024)]
+    assert [a[n] for n in ST.SIGNALS] == [True, True, True, False, True, True, True, True, True]
+    assert (a.signals_known, a.f_score) == (9, 8)
+    c = out[("C", 2024)]
+    # Zero assets, zero current liabilities and a zero share count leave those tests undecided.
+    assert [c[n] for n in ST.SIGNALS] == [None, False, None, True, None, None, None, False, None]
+    assert (c.signals_known, c.f_score) == (3, 1)
