@@ -220,3 +220,35 @@ def momentum_signal(valid: DataFrame, as_of=None, lookback_months: int = 12, ski
          .orderBy(F.col("momentum_pct").desc(), "symbol"))
     rank = F.when(F.col("momentum_pct").isNotNull(), F.row_number().over(w)).cast("int")
     return out.select("*", rank.alias("momentum_rank"))
+
+
+def market_breadth(valid: DataFrame, days: int = 50) -> DataFrame:
+    """Daily breadth per exchange: of the symbols with a valid close that
+    day, how many closed above the mean of their last ``days`` valid closes
+    (counting only symbols with that many), and how many rose or fell from
+    their previous valid close.
+
+    One window per symbol over its days (a sliding frame of ``days`` rows
+    and a lag), then one aggregate by exchange and day whose partial
+    aggregate runs before the shuffle. The comparison with the mean is
+    exact: closes are summed as decimals and the close is compared with
+    sum / n as close * n > sum, so it does not depend on summation order.
+    ``valid`` is (symbol, exchangeShortName, date, close) of valid closes.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    frame = w.rowsBetween(-(days - 1), 0)
+    px = F.col("close").cast("decimal(24,6)")
+    per_day = valid.select(
+        "exchangeShortName", "date", "close",
+        F.count(F.lit(1)).over(frame).alias("_n"),
+        F.sum(px).over(frame).alias("_sum"),
+        F.lag("close").over(w).alias("_prev"))
+    full = F.col("_n") == days
+    above = full & (px * F.col("_n") > F.col("_sum"))
+    out = per_day.groupBy("exchangeShortName", "date").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.count(F.when(full, True)).alias("with_full_window"),
+        F.count(F.when(above, True)).alias("above_mean"),
+        F.count(F.when(F.col("close") > F.col("_prev"), True)).alias("advancers"),
+        F.count(F.when(F.col("close") < F.col("_prev"), True)).alias("decliners"))
+    return out.select("*", (safe_div("above_mean", "with_full_window") * 100.0).alias("pct_above_mean"))

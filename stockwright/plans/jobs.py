@@ -545,3 +545,10 @@ def piotroski_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         for name, cols in (("income_statement", ST.INCOME_COLUMNS), ("balance_sheet", ST.BALANCE_COLUMNS),
                            ("cash_flow_statement", ST.CASH_FLOW_COLUMNS)))
     return ST.fscore(income, balance, cash_flow, m.scope)
+
+
+def market_breadth(spark: SparkSession, root: str, as_of=None, days: int = 50) -> DataFrame:
+    """Per exchange and trading day, how many symbols closed above their
+    ``days``-day mean close, and how many rose or fell."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return P.market_breadth(m.valid_prices, days)

@@ -328,3 +328,17 @@ def test_piotroski_score_case(spark):
     # Zero assets, zero current liabilities and a zero share count leave those tests undecided.
     assert [c[n] for n in ST.SIGNALS] == [None, False, None, True, None, None, None, False, None]
     assert (c.signals_known, c.f_score) == (3, 1)
+
+
+def test_market_breadth_case(spark):
+    v = closes(spark, [1, 2, 3, 4]).unionByName(closes(spark, [5, 5, 5, 4], symbol="B"))
+    got = sorted(tuple(r) for r in P.market_breadth(v, days=3).collect())
+    d = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(4)]
+    # (exchange, day, symbols, with full window, above mean, advancers, decliners, percent above)
+    assert got == [
+        ("NYSE", d[0], 2, 0, 0, 0, 0, None),
+        ("NYSE", d[1], 2, 0, 0, 1, 0, None),
+        # A: 3 over a mean of 2; B: 5 equals its flat mean, so it is not above.
+        ("NYSE", d[2], 2, 2, 1, 1, 0, 50.0),
+        ("NYSE", d[3], 2, 2, 1, 1, 1, 50.0),
+    ]
