@@ -252,3 +252,48 @@ def market_breadth(valid: DataFrame, days: int = 50) -> DataFrame:
         F.count(F.when(F.col("close") > F.col("_prev"), True)).alias("advancers"),
         F.count(F.when(F.col("close") < F.col("_prev"), True)).alias("decliners"))
     return out.select("*", (safe_div("above_mean", "with_full_window") * 100.0).alias("pct_above_mean"))
+
+
+def risk_adjusted_returns(valid: DataFrame, rates: DataFrame, as_of=None, years: int = 5,
+                          periods: int = 252) -> DataFrame:
+    """Per symbol, over its valid closes in the ``years`` up to ``as_of``:
+    daily returns annualised (mean times ``periods``, in percent), their
+    annualised sample deviation, and the Sharpe and Sortino ratios against
+    the exchange's annual risk-free rate (spread evenly over ``periods``).
+    The Sortino ratio's downside deviation is the root mean square of the
+    shortfalls below that daily rate, over all days.
+
+    A return needs the previous valid close in the span to be positive; a
+    symbol without a return gives no row.
+    Ratios are NULL without a spread (fewer than two returns, or no
+    variation or shortfall). One window per symbol gives the previous close,
+    and the aggregate by symbol reuses that partitioning; ``rates`` holds one
+    row per exchange, so it is broadcast. ``valid`` is (symbol,
+    exchangeShortName, date, close) of valid closes.
+    """
+    d = as_date(as_of)
+    span = valid.where((F.col("date") > F.lit(years_before(d, years))) & (F.col("date") <= F.lit(d)))
+    w = Window.partitionBy("symbol").orderBy("date")
+    prev = F.lag("close").over(w)
+    rets = (span.select("symbol", "exchangeShortName", F.when(prev > 0, F.col("close") / prev - 1.0).alias("r"))
+            .where(F.col("r").isNotNull()))
+    rf = rates.select("exchangeShortName", "risk_free_rate")
+    daily_rf = F.col("risk_free_rate") / 100.0 / periods
+    joined = rets.join(F.broadcast(rf), "exchangeShortName", "left")
+    shortfall = F.least(F.col("r") - daily_rf, F.lit(0.0))
+    stats = joined.groupBy("symbol").agg(
+        F.first("exchangeShortName").alias("exchangeShortName"),
+        F.first("risk_free_rate").alias("risk_free_rate"),
+        F.count(F.lit(1)).alias("returns"),
+        F.avg("r").alias("_mean"),
+        F.stddev_samp("r").alias("_sd"),
+        F.sqrt(F.avg(shortfall * shortfall)).alias("_down"))
+    root_n = float(periods) ** 0.5
+    excess = F.col("_mean") - daily_rf
+    return stats.select(
+        "symbol", "exchangeShortName", "returns",
+        (F.col("_mean") * periods * 100.0).alias("annual_return_pct"),
+        (F.col("_sd") * root_n * 100.0).alias("annual_volatility_pct"),
+        "risk_free_rate",
+        (safe_div(excess, "_sd") * root_n).alias("sharpe_ratio"),
+        (safe_div(excess, "_down") * root_n).alias("sortino_ratio"))

@@ -552,3 +552,10 @@ def market_breadth(spark: SparkSession, root: str, as_of=None, days: int = 50) -
     ``days``-day mean close, and how many rose or fell."""
     m = market(spark, root, as_of=as_date(as_of))
     return P.market_breadth(m.valid_prices, days)
+
+
+def risk_adjusted_returns(spark: SparkSession, root: str, as_of=None, years: int = 5) -> DataFrame:
+    """Annualised return and volatility of daily returns, with Sharpe and
+    Sortino ratios against the exchange's risk-free rate, per symbol."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return P.risk_adjusted_returns(m.valid_prices, m.rates, m.as_of, years)

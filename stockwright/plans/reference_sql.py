@@ -31,7 +31,7 @@ CHECKED_JOBS = (
     "price_quality_report", "statement_restatements", "snapshot_changes", "currency_mismatch_report",
     "upsert_price_load", "upsert_statements", "stream_price_ingest", "stream_latest_close",
     "dividend_summary", "sector_relative_valuation", "rating_vs_score", "momentum_signal",
-    "holdings_attribution", "piotroski_score", "market_breadth",
+    "holdings_attribution", "piotroski_score", "market_breadth", "risk_adjusted_returns",
 )
 
 

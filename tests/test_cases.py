@@ -342,3 +342,22 @@ def test_market_breadth_case(spark):
         ("NYSE", d[2], 2, 2, 1, 1, 0, 50.0),
         ("NYSE", d[3], 2, 2, 1, 1, 1, 50.0),
     ]
+
+
+def test_risk_adjusted_returns_case(spark):
+    v = (closes(spark, [100, 110, 121, 108.9]).unionByName(closes(spark, [7], symbol="B"))
+         .unionByName(closes(spark, [0, 5, 5], symbol="C")))
+    rates = spark.createDataFrame([("NYSE", 0.0)], "exchangeShortName string, risk_free_rate double")
+    out = {r.symbol: r for r in P.risk_adjusted_returns(v, rates, D(2024, 12, 31), periods=1).collect()}
+    # B has one close and so no return.
+    assert set(out) == {"A", "C"}
+    a = out["A"]
+    # Returns +10%, +10%, -10%: mean 1/30, sample deviation sqrt(0.04/3), shortfall root mean square sqrt(0.01/3).
+    assert a.returns == 3
+    assert a.annual_return_pct == pytest.approx(10 / 3)
+    assert a.annual_volatility_pct == pytest.approx(100 * math.sqrt(0.04 / 3))
+    assert a.sharpe_ratio == pytest.approx(1 / (2 * math.sqrt(3)))
+    assert a.sortino_ratio == pytest.approx(1 / math.sqrt(3))
+    c = out["C"]
+    # The day after a zero close gives no return; one flat return leaves both ratios undefined.
+    assert (c.returns, c.annual_return_pct, c.sharpe_ratio, c.sortino_ratio) == (1, 0.0, None, None)
