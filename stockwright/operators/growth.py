@@ -115,3 +115,46 @@ def fcf_growth(cash_flow: DataFrame, scope: DataFrame, as_of=None) -> DataFrame:
     return growth_summary(cash_flow, scope, "freeCashFlow", {
         "recent": "recent_free_cash_flow", "growth": "recent_fcf_growth",
         "avg": "avg_fcf", "cagr": "fcf_cagr"}, as_of)
+
+
+def dividend_growth(cash_flow: DataFrame, scope: DataFrame, span: int = 5) -> DataFrame:
+    """Dividend record per in-scope symbol, from its fiscal years with a
+    dividend figure (``cash_flow`` is conformed and limited to the as-of
+    date; dividends paid are negative there and reported here as positive):
+
+    - the latest fiscal year and its dividend;
+    - ``years_paid``: fiscal years with a dividend above 0;
+    - ``increase_streak``: consecutive fiscal years, ending with the latest,
+      whose dividend rose from a positive dividend in the fiscal year just
+      before (a gap in the years or a first payment ends the run);
+    - ``dividend_cagr``: compound growth in percent from the earliest year
+      with a positive dividend at most ``span`` years before the latest.
+
+    One window per symbol over its fiscal years, then one aggregate that
+    reuses the symbol partitioning.
+    """
+    paid = (-F.col("dividendsPaid")).cast("bigint")
+    rows = (cash_flow.where(F.col("dividendsPaid").isNotNull())
+            .select("symbol", "calendarYear", paid.alias("paid"))
+            .join(scope.select("symbol", "exchangeShortName"), "symbol"))
+    w = Window.partitionBy("symbol").orderBy("calendarYear")
+    prev_year, prev_paid = F.lag("calendarYear").over(w), F.lag("paid").over(w)
+    rise = (prev_year == F.col("calendarYear") - 1) & (prev_paid > 0) & (F.col("paid") > prev_paid)
+    latest_year = F.max("calendarYear").over(Window.partitionBy("symbol"))
+    marked = rows.select(
+        "symbol", "exchangeShortName", "calendarYear", "paid",
+        F.when(F.coalesce(rise, F.lit(False)), F.lit(None)).otherwise(F.col("calendarYear")).alias("_break"),
+        ((F.col("calendarYear") >= latest_year - span) & (F.col("paid") > 0)).alias("_base_ok"))
+    out = marked.groupBy("symbol").agg(
+        F.first("exchangeShortName").alias("exchangeShortName"),
+        F.max_by(F.struct("calendarYear", "paid"), "calendarYear").alias("_l"),
+        F.count(F.when(F.col("paid") > 0, True)).alias("years_paid"),
+        F.max("_break").alias("_last_break"),
+        F.min(F.when(F.col("_base_ok"), F.struct("calendarYear", "paid"))).alias("_b"))
+    out = out.select(
+        "symbol", "exchangeShortName", F.col("_l.calendarYear").alias("calendarYear"),
+        F.col("_l.paid").alias("dividends_paid"), "years_paid",
+        (F.col("_l.calendarYear") - F.col("_last_break")).cast("int").alias("increase_streak"),
+        F.col("_b.calendarYear").alias("_by"), F.col("_b.paid").alias("_bp"))
+    return (out.withColumn("dividend_cagr", cagr("dividends_paid", "_bp", "calendarYear", "_by"))
+            .drop("_by", "_bp"))

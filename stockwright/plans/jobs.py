@@ -559,3 +559,11 @@ def risk_adjusted_returns(spark: SparkSession, root: str, as_of=None, years: int
     Sortino ratios against the exchange's risk-free rate, per symbol."""
     m = market(spark, root, as_of=as_date(as_of))
     return P.risk_adjusted_returns(m.valid_prices, m.rates, m.as_of, years)
+
+
+def dividend_growth(spark: SparkSession, root: str, as_of=None, span: int = 5) -> DataFrame:
+    """Per stock, its run of yearly dividend increases, years with a dividend
+    and the dividend's compound growth rate."""
+    from stockwright.operators import growth as G
+    m = market(spark, root, as_of=as_date(as_of))
+    return G.dividend_growth(m.cash_flow, m.scope, span)

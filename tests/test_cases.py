@@ -361,3 +361,22 @@ def test_risk_adjusted_returns_case(spark):
     c = out["C"]
     # The day after a zero close gives no return; one flat return leaves both ratios undefined.
     assert (c.returns, c.annual_return_pct, c.sharpe_ratio, c.sortino_ratio) == (1, 0.0, None, None)
+
+
+def test_dividend_growth_case(spark):
+    rows = ([("A", y, -p) for y, p in zip(range(2019, 2025), [10, 12, 12, 15, 18, 20])]
+            + [("B", 2021, 0), ("B", 2022, -5), ("B", 2024, -6), ("C", 2024, None), ("D", 2024, 0)])
+    cf = spark.createDataFrame(rows, "symbol string, calendarYear int, dividendsPaid bigint")
+    out = {r.symbol: r for r in G.dividend_growth(cf, scope(spark, "A", "B", "C", "D")).collect()}
+    # C has no dividend figure at all.
+    assert set(out) == {"A", "B", "D"}
+    a = out["A"]
+    # The flat 2021 ends the first run; 2022, 2023 and 2024 rose.
+    assert (a.calendarYear, a.dividends_paid, a.years_paid, a.increase_streak) == (2024, 20, 6, 3)
+    assert a.dividend_cagr == pytest.approx((2 ** (1 / 5) - 1) * 100)
+    b = out["B"]
+    # A first payment after 0 is not a rise, and the missing 2023 breaks the run.
+    assert (b.dividends_paid, b.years_paid, b.increase_streak) == (6, 2, 0)
+    assert b.dividend_cagr == pytest.approx(((6 / 5) ** 0.5 - 1) * 100)
+    d = out["D"]
+    assert (d.dividends_paid, d.years_paid, d.increase_streak, d.dividend_cagr) == (0, 0, 0, None)
