@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions import norm_upper, points, safe_div
+from stockwright.config import as_date
+from stockwright.functions import norm_upper, points, safe_div, years_before
 from stockwright.operators.analysis import VALUE_LABELS
 
 
@@ -70,6 +71,58 @@ def portfolio_vs_benchmark(lots: DataFrame, returns: DataFrame, index_symbol: st
                       "holdings_used")
 
 
+
+def portfolio_risk(lots: DataFrame, valid: DataFrame, index_symbol: str, as_of, years: int = 5,
+                   periods: int = 252) -> DataFrame:
+    """Daily risk of the active holdings of each exchange against the index,
+    over the ``years`` up to ``as_of``.
+
+    Each day's portfolio return is the cost-weighted mean of the daily
+    returns of the holdings that have one that day (weights renormalised
+    over them). Days on which the index has no return are left out. Per
+    exchange: days used, annualised return and volatility (in percent) of
+    the portfolio and of the index, beta (sample covariance over the
+    index's sample variance), correlation, tracking error (annualised
+    deviation of the daily excess) and information ratio (annualised mean
+    excess over the tracking error).
+
+    ``valid`` is (symbol, date, close) of valid closes of any symbol. A
+    return needs the previous valid close in the span to be positive. The
+    daily returns come from one window per symbol; the holdings join is on
+    symbol, the daily portfolio return is one aggregate by exchange and day
+    (partial before the shuffle), and the index side is at most one row per
+    day.
+    """
+    d = as_date(as_of)
+    span = valid.where((F.col("date") > F.lit(years_before(d, years))) & (F.col("date") <= F.lit(d)))
+    w = Window.partitionBy("symbol").orderBy("date")
+    prev = F.lag("close").over(w)
+    rets = (span.select("symbol", "date", F.when(prev > 0, F.col("close") / prev - 1.0).alias("r"))
+            .where(F.col("r").isNotNull()))
+    pos = active_positions(lots).select("symbol", "exchange", "cost")
+    daily = rets.join(pos, "symbol").groupBy("exchange", "date").agg(
+        safe_div(F.sum(F.col("cost") * F.col("r")), F.sum("cost")).alias("p"))
+    idx = rets.where(F.col("symbol") == index_symbol).select("date", F.col("r").alias("i"))
+    both = daily.join(idx, "date").where(F.col("p").isNotNull())
+    excess = F.col("p") - F.col("i")
+    stats = both.groupBy("exchange").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("p").alias("_mp"), F.stddev_samp("p").alias("_sp"),
+        F.avg("i").alias("_mi"), F.stddev_samp("i").alias("_si"),
+        F.covar_samp("p", "i").alias("_cov"), F.var_samp("i").alias("_vi"), F.corr("p", "i").alias("correlation"),
+        F.avg(excess).alias("_me"), F.stddev_samp(excess).alias("_se"))
+    root_n = float(periods) ** 0.5
+    return stats.select(
+        "exchange", "days",
+        (F.col("_mp") * periods * 100.0).alias("annual_return_pct"),
+        (F.col("_sp") * root_n * 100.0).alias("annual_volatility_pct"),
+        (F.col("_mi") * periods * 100.0).alias("index_annual_return_pct"),
+        (F.col("_si") * root_n * 100.0).alias("index_annual_volatility_pct"),
+        safe_div("_cov", "_vi").alias("beta"), "correlation",
+        (F.col("_se") * root_n * 100.0).alias("tracking_error_pct"),
+        (safe_div("_me", "_se") * root_n).alias("information_ratio"))
+
+
 def strategy_scores(score: DataFrame, analysis: DataFrame, strategy: str) -> DataFrame:
     """(symbol, score) for a strategy: fundamental_score, growth_score, or
     the points of the six value labels."""

@@ -567,3 +567,12 @@ def dividend_growth(spark: SparkSession, root: str, as_of=None, span: int = 5) -
     from stockwright.operators import growth as G
     m = market(spark, root, as_of=as_date(as_of))
     return G.dividend_growth(m.cash_flow, m.scope, span)
+
+
+def portfolio_risk(spark: SparkSession, root: str, as_of=None, index_symbol: str | None = None,
+                   years: int = 5) -> DataFrame:
+    """Per exchange, daily risk of the active holdings against the index:
+    volatility, beta, correlation, tracking error and information ratio."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return PF.portfolio_risk(m.holdings, C.valid_prices(m.clean_prices, m.as_of),
+                             index_symbol or m.settings.index_symbol, m.as_of, years)

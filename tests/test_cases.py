@@ -380,3 +380,29 @@ def test_dividend_growth_case(spark):
     assert b.dividend_cagr == pytest.approx(((6 / 5) ** 0.5 - 1) * 100)
     d = out["D"]
     assert (d.dividends_paid, d.years_paid, d.increase_streak, d.dividend_cagr) == (0, 0, 0, None)
+
+
+def test_portfolio_risk_case(spark):
+    import statistics as st
+    from stockwright.operators import portfolio as PF
+    lots = spark.createDataFrame(
+        [("a", "A", "nyse", 1, 100.0, 1.0), ("b", "B ", "NYSE", 3, 100.0, 1.0), ("c", "C", "NYSE", 5, 10.0, 0.0)],
+        "stock string, symbol string, exchange string, quantity bigint, investment_price double, latest_price double")
+    px = {"A": [100, 110, 110, 121], "B": [100, 100, 90, None], "C": [1, 2, 4, 8], "^IX": [100, 105, 105, 105]}
+    rows = [(s, D(2024, 1, 1) + dt.timedelta(days=k), float(c)) for s, cs in px.items()
+            for k, c in enumerate(cs) if c is not None]
+    valid = spark.createDataFrame(rows, "symbol string, date date, close double")
+    r = PF.portfolio_risk(PF.holding_lots(lots), valid, "^IX", D(2024, 12, 31), periods=1).collect()
+    assert len(r) == 1 and r[0].exchange == "NYSE"
+    r = r[0]
+    # Cost weights 100 (A) and 300 (B); the sold lot C is left out; on the last day only A has a return.
+    p, i = [0.025, -0.075, 0.1], [0.05, 0.0, 0.0]
+    e = [a - b for a, b in zip(p, i)]
+    assert r.days == 3
+    assert r.annual_return_pct == pytest.approx(st.mean(p) * 100)
+    assert r.annual_volatility_pct == pytest.approx(st.stdev(p) * 100)
+    assert r.index_annual_return_pct == pytest.approx(st.mean(i) * 100)
+    assert r.beta == pytest.approx(st.covariance(p, i) / st.variance(i))
+    assert r.correlation == pytest.approx(st.correlation(p, i))
+    assert r.tracking_error_pct == pytest.approx(st.stdev(e) * 100)
+    assert r.information_ratio == pytest.approx(st.mean(e) / st.stdev(e))
