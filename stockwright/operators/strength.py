@@ -1,7 +1,9 @@
-"""Financial strength per stock and fiscal year: the Piotroski F-score.
+"""Financial strength and quality screens: the Piotroski F-score per stock
+and fiscal year, and the earnings-yield and return-on-capital rank per
+exchange (``magic_formula``).
 
-Nine yes/no tests of profitability, funding and operating efficiency, each
-fiscal year read against the fiscal year just before it:
+The F-score is nine yes/no tests of profitability, funding and operating
+efficiency, each fiscal year read against the fiscal year just before it:
 
 - profitability: return on assets above 0, operating cash flow above 0,
   return on assets up, operating cash flow above net income;
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import safe_div
+from stockwright.operators.conform import latest_year
 
 KEY = ("symbol", "calendarYear")
 
@@ -91,3 +94,47 @@ def fscore(income: DataFrame, balance: DataFrame, cash_flow: DataFrame, scope: D
     score = sum((F.coalesce(F.col(n), F.lit(False)).cast("int") for n in SIGNALS), F.lit(0))
     return scored.select("symbol", "exchangeShortName", "calendarYear", *SIGNALS,
                          known.alias("signals_known"), score.alias("f_score"))
+
+
+# Statement columns the earnings-yield screen reads.
+EBIT_COLUMNS = ("date", "operatingIncome")
+NET_DEBT_COLUMNS = ("date", "netDebt")
+
+
+def magic_formula(income: DataFrame, balance: DataFrame, metrics: DataFrame, snapshots: DataFrame,
+                  scope: DataFrame) -> DataFrame:
+    """Greenblatt's earnings-yield and return-on-capital screen, ranked
+    within each exchange.
+
+    Per in-scope non-ETF stock with a positive market cap in its latest
+    snapshot: operating income of its latest fiscal year (EBIT), enterprise
+    value (market cap plus that year's net debt), earnings yield (EBIT over
+    enterprise value) and the vendor ROIC of its latest metrics year. Only
+    stocks with positive EBIT and enterprise value and a known ROIC are
+    ranked. Ranks are competition ranks within the exchange (ties share a
+    rank): earnings yield and ROIC, highest first, then their sum, lowest
+    first, as ``magic_rank``.
+
+    ``income`` and ``balance`` are conformed statements with the columns
+    above; ``metrics`` is each symbol's latest vendor year. The rank window
+    holds one exchange's eligible stocks, bounded by its listings.
+    """
+    latest = latest_year(income.select(*KEY, "operatingIncome"))
+    debt = balance.select(*KEY, "netDebt")
+    universe = (scope.select("symbol", "exchangeShortName")
+                .join(snapshots.where(~F.col("isEtf") & (F.col("marketCap") > 0)).select("symbol", "marketCap"),
+                      "symbol"))
+    df = (universe.join(latest, "symbol").join(debt, list(KEY), "left")
+          .join(metrics.select("symbol", "roic"), "symbol", "left"))
+    ev = F.col("marketCap") + F.col("netDebt")
+    df = df.select("symbol", "exchangeShortName", "calendarYear", F.col("operatingIncome").alias("ebit"),
+                   ev.alias("enterprise_value"), safe_div("operatingIncome", ev).alias("earnings_yield"),
+                   F.col("roic").cast("double").alias("roic"))
+    ok = df.where((F.col("ebit") > 0) & (F.col("enterprise_value") > 0) & F.col("roic").isNotNull())
+    by_ex = Window.partitionBy("exchangeShortName")
+    ranked = ok.select(
+        "*", F.rank().over(by_ex.orderBy(F.col("earnings_yield").desc())).alias("earnings_yield_rank"),
+        F.rank().over(by_ex.orderBy(F.col("roic").desc())).alias("roic_rank"))
+    combined = F.col("earnings_yield_rank") + F.col("roic_rank")
+    return ranked.select("*", combined.alias("combined_rank"),
+                         F.rank().over(by_ex.orderBy(combined)).alias("magic_rank"))

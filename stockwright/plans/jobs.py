@@ -576,3 +576,13 @@ def portfolio_risk(spark: SparkSession, root: str, as_of=None, index_symbol: str
     m = market(spark, root, as_of=as_date(as_of))
     return PF.portfolio_risk(m.holdings, C.valid_prices(m.clean_prices, m.as_of),
                              index_symbol or m.settings.index_symbol, m.as_of, years)
+
+
+def magic_formula(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Stocks ranked within each exchange by earnings yield and return on
+    capital together (Greenblatt's screen)."""
+    from stockwright.operators import strength as ST
+    m = market(spark, root, as_of=as_date(as_of))
+    income = C.statements(m.raw("income_statement"), ST.EBIT_COLUMNS, m.as_of)
+    balance = C.statements(m.raw("balance_sheet"), ST.NET_DEBT_COLUMNS, m.as_of)
+    return ST.magic_formula(income, balance, m.key_metrics, m.snapshots, m.scope)

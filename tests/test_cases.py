@@ -406,3 +406,28 @@ def test_portfolio_risk_case(spark):
     assert r.correlation == pytest.approx(st.correlation(p, i))
     assert r.tracking_error_pct == pytest.approx(st.stdev(e) * 100)
     assert r.information_ratio == pytest.approx(st.mean(e) / st.stdev(e))
+
+
+def test_magic_formula_case(spark):
+    from stockwright.operators import strength as ST
+    inc = spark.createDataFrame(
+        [("A", 2023, 1), ("A", 2024, 100), ("B", 2024, 50), ("C", 2024, 30), ("E", 2024, -5), ("F", 2024, 10),
+         ("G", 2024, 10), ("H", 2024, 10)], "symbol string, calendarYear int, operatingIncome bigint")
+    bal = spark.createDataFrame(
+        [("A", 2023, 0), ("A", 2024, 100), ("B", 2024, 100), ("C", 2024, 0), ("E", 2024, 0), ("F", 2024, 0),
+         ("G", 2024, 0), ("H", 2024, 0)], "symbol string, calendarYear int, netDebt bigint")
+    met = spark.createDataFrame(
+        [("A", 0.2), ("B", 0.3), ("C", 0.5), ("E", 0.9), ("F", 0.9), ("G", None), ("H", 0.1)],
+        "symbol string, roic double")
+    snap = spark.createDataFrame(
+        [("A", False, 900), ("B", False, 400), ("C", False, 1000), ("E", False, 100), ("F", True, 100),
+         ("G", False, 100), ("H", False, 100)], "symbol string, isEtf boolean, marketCap bigint")
+    sc = scope(spark, "A", "B", "C", "E", "F", "G").unionByName(scope(spark, "H", ex="NASDAQ"))
+    out = {r.symbol: r for r in ST.magic_formula(inc, bal, met, snap, sc).collect()}
+    # E has a loss, F is an ETF and G has no ROIC, so none of them is ranked.
+    assert set(out) == {"A", "B", "C", "H"}
+    a = out["A"]
+    assert (a.calendarYear, a.ebit, a.enterprise_value, a.earnings_yield) == (2024, 100, 1000, 0.1)
+    # A and B tie on earnings yield (0.1); ROIC ranks C, B, A; sums 4, 3, 4.
+    got = {s: (r.earnings_yield_rank, r.roic_rank, r.combined_rank, r.magic_rank) for s, r in out.items()}
+    assert got == {"A": (1, 3, 4, 2), "B": (1, 2, 3, 1), "C": (3, 1, 4, 2), "H": (1, 1, 2, 1)}
