@@ -181,3 +181,30 @@ def rating_vs_score(score: DataFrame, view: DataFrame, ratings: DataFrame,
     rho = F.round(F.col("spearman_rho"), 12)
     return out.select("exchangeShortName", "n", F.when(~F.isnan(rho), rho).alias("spearman_rho"),
                       "mean_score_high_rating", "mean_score_low_rating")
+
+
+def sector_performance(returns: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per exchange, sector (from each stock's latest snapshot) and calendar
+    year: how many non-ETF stocks have an annual return, their mean, lowest
+    and highest return, the percent of them above 0, and the best stock
+    (the greater symbol on a tie).
+
+    ``returns`` is (symbol, exchangeShortName, year, rate_of_return). Every
+    aggregate here combines partially before the shuffle, so a sector that
+    holds a large share of the stocks does not load one task with its rows.
+    """
+    r = (returns.where(F.col("rate_of_return").isNotNull())
+         .select("symbol", "exchangeShortName", "year", "rate_of_return")
+         .join(snapshots.where(~F.col("isEtf") & F.col("sector").isNotNull()).select("symbol", "sector"),
+               "symbol"))
+    ret = F.col("rate_of_return")
+    out = r.groupBy("exchangeShortName", "sector", "year").agg(
+        F.count(F.lit(1)).alias("stocks"),
+        F.avg(ret).alias("mean_return"),
+        F.min(ret).alias("lowest_return"),
+        F.max(ret).alias("highest_return"),
+        F.count(F.when(ret > 0, True)).alias("_up"),
+        F.max(F.struct(ret.alias("r"), F.col("symbol").alias("s"))).alias("_best"))
+    return out.select("exchangeShortName", "sector", "year", "stocks", "mean_return", "lowest_return",
+                      "highest_return", (safe_div("_up", "stocks") * 100.0).alias("pct_positive"),
+                      F.col("_best.s").alias("best_symbol"))

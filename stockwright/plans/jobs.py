@@ -586,3 +586,10 @@ def magic_formula(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     income = C.statements(m.raw("income_statement"), ST.EBIT_COLUMNS, m.as_of)
     balance = C.statements(m.raw("balance_sheet"), ST.NET_DEBT_COLUMNS, m.as_of)
     return ST.magic_formula(income, balance, m.key_metrics, m.snapshots, m.scope)
+
+
+def sector_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per exchange, sector and year: the spread of its stocks' annual
+    returns and its best stock."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return RP.sector_performance(m.annual_returns, m.snapshots)

@@ -431,3 +431,19 @@ def test_magic_formula_case(spark):
     # A and B tie on earnings yield (0.1); ROIC ranks C, B, A; sums 4, 3, 4.
     got = {s: (r.earnings_yield_rank, r.roic_rank, r.combined_rank, r.magic_rank) for s, r in out.items()}
     assert got == {"A": (1, 3, 4, 2), "B": (1, 2, 3, 1), "C": (3, 1, 4, 2), "H": (1, 1, 2, 1)}
+
+
+def test_sector_performance_case(spark):
+    from stockwright.operators.reports import sector_performance
+    rets = spark.createDataFrame(
+        [("A", "NYSE", 2024, 10.0), ("B", "NYSE", 2024, -5.0), ("C", "NYSE", 2024, 10.0), ("D", "NYSE", 2024, None),
+         ("E", "NYSE", 2024, 20.0), ("F", "NYSE", 2024, 3.0), ("G", "NASDAQ", 2024, 1.0)],
+        "symbol string, exchangeShortName string, year int, rate_of_return double")
+    snap = spark.createDataFrame(
+        [("A", "Tech", False), ("B", "Tech", False), ("C", "Tech", False), ("D", "Tech", False), ("E", "Tech", True),
+         ("F", None, False), ("G", "Tech", False)], "symbol string, sector string, isEtf boolean")
+    got = sorted(tuple(r) for r in sector_performance(rets, snap).collect())
+    # D has no return, E is an ETF and F has no sector; A and C tie for best, so the greater symbol wins.
+    assert got[0] == ("NASDAQ", "Tech", 2024, 1, 1.0, 1.0, 1.0, 100.0, "G")
+    assert got[1][:7] == ("NYSE", "Tech", 2024, 3, 5.0, -5.0, 10.0) and got[1][8] == "C"
+    assert got[1][7] == pytest.approx(200 / 3)
