@@ -297,3 +297,31 @@ def risk_adjusted_returns(valid: DataFrame, rates: DataFrame, as_of=None, years:
         "risk_free_rate",
         (safe_div(excess, "_sd") * root_n).alias("sharpe_ratio"),
         (safe_div(excess, "_down") * root_n).alias("sortino_ratio"))
+
+
+def price_range_52w(valid: DataFrame, as_of=None) -> DataFrame:
+    """Per symbol, over its valid closes in the year up to ``as_of``: the
+    latest close, the highest and lowest close with the latest day each was
+    reached, how far the latest close sits below the high and above the low
+    (percent; NULL for a high or low that is not positive), and whether it
+    is at the high.
+
+    One aggregate per symbol; every part of it combines partially before
+    the shuffle. ``valid`` is (symbol, exchangeShortName, date, close).
+    """
+    d = as_date(as_of)
+    span = valid.where((F.col("date") > F.lit(years_before(d, 1))) & (F.col("date") <= F.lit(d)))
+    out = span.groupBy("symbol").agg(
+        F.first("exchangeShortName").alias("exchangeShortName"),
+        F.max(F.struct("date", "close")).alias("_last"),
+        F.max(F.struct("close", "date")).alias("_hi"),
+        # The lowest close, and the latest day on a tie, via the greatest negated close.
+        F.max(F.struct((-F.col("close")).alias("neg"), "date")).alias("_lo"))
+    last, hi, lo = F.col("_last.close"), F.col("_hi.close"), -F.col("_lo.neg")
+    return out.select(
+        "symbol", "exchangeShortName", F.col("_last.date").alias("latest_date"), last.alias("latest_close"),
+        hi.alias("high_52w"), F.col("_hi.date").alias("high_date"),
+        lo.alias("low_52w"), F.col("_lo.date").alias("low_date"),
+        F.when(hi > 0, (hi - last) / hi * 100.0).alias("pct_below_high"),
+        F.when(lo > 0, (last - lo) / lo * 100.0).alias("pct_above_low"),
+        (last >= hi).alias("at_high"))

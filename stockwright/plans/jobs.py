@@ -593,3 +593,10 @@ def sector_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     returns and its best stock."""
     m = market(spark, root, as_of=as_date(as_of))
     return RP.sector_performance(m.annual_returns, m.snapshots)
+
+
+def price_range_52w(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per symbol, its 52-week high and low closes and where the latest close
+    sits between them."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return P.price_range_52w(m.valid_prices, m.as_of)

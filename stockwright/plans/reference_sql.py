@@ -32,7 +32,7 @@ CHECKED_JOBS = (
     "upsert_price_load", "upsert_statements", "stream_price_ingest", "stream_latest_close",
     "dividend_summary", "sector_relative_valuation", "rating_vs_score", "momentum_signal",
     "holdings_attribution", "piotroski_score", "market_breadth", "risk_adjusted_returns",
-    "dividend_growth", "portfolio_risk", "magic_formula", "sector_performance",
+    "dividend_growth", "portfolio_risk", "magic_formula", "sector_performance", "price_range_52w",
 )
 
 

@@ -447,3 +447,17 @@ def test_sector_performance_case(spark):
     assert got[0] == ("NASDAQ", "Tech", 2024, 1, 1.0, 1.0, 1.0, 100.0, "G")
     assert got[1][:7] == ("NYSE", "Tech", 2024, 3, 5.0, -5.0, 10.0) and got[1][8] == "C"
     assert got[1][7] == pytest.approx(200 / 3)
+
+
+def test_price_range_52w_case(spark):
+    v = (closes(spark, [5, 9, 3, 9, 3, 4]).unionByName(closes(spark, [50], start=D(2023, 12, 31), symbol="B"))
+         .unionByName(closes(spark, [10], start=D(2024, 6, 1), symbol="B")))
+    out = {r.symbol: r for r in P.price_range_52w(v, D(2024, 12, 31)).collect()}
+    a = out["A"]
+    # High 9 and low 3 are each reached twice; the later day is reported.
+    assert (a.latest_date, a.latest_close, a.high_52w, a.high_date, a.low_52w, a.low_date) == (
+        D(2024, 1, 6), 4.0, 9.0, D(2024, 1, 4), 3.0, D(2024, 1, 5))
+    assert (a.pct_below_high, a.pct_above_low, a.at_high) == (pytest.approx(500 / 9), pytest.approx(100 / 3), False)
+    b = out["B"]
+    # The close of 2023-12-31 is a year before the as-of date, so it is outside the span.
+    assert (b.high_52w, b.low_52w, b.pct_below_high, b.pct_above_low, b.at_high) == (10.0, 10.0, 0.0, 0.0, True)
