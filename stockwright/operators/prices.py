@@ -325,3 +325,33 @@ def price_range_52w(valid: DataFrame, as_of=None) -> DataFrame:
         F.when(hi > 0, (hi - last) / hi * 100.0).alias("pct_below_high"),
         F.when(lo > 0, (last - lo) / lo * 100.0).alias("pct_above_low"),
         (last >= hi).alias("at_high"))
+
+
+def liquidity(clean: DataFrame, scope: DataFrame, as_of=None) -> DataFrame:
+    """Per in-scope symbol, over its valid closes in the year up to
+    ``as_of``: trading days, days with a known volume, days with zero
+    volume, the mean traded value (close times volume, on days with a known
+    volume) and the Amihud illiquidity: the mean of the absolute daily return
+    over that day's traded value, per million traded, on days with a return
+    and a positive traded value.
+
+    ``clean`` is the clean daily price table with ``volume``. One window per
+    symbol gives the previous close; the aggregate reuses its partitioning.
+    """
+    d = as_date(as_of)
+    span = (clean.where(F.col("valid") & (F.col("date") > F.lit(years_before(d, 1))) & (F.col("date") <= F.lit(d)))
+            .select("symbol", "date", "close", "volume")
+            .join(scope.select("symbol", "exchangeShortName"), "symbol"))
+    w = Window.partitionBy("symbol").orderBy("date")
+    prev = F.lag("close").over(w)
+    value = F.col("close") * F.col("volume")
+    days = span.select("symbol", "exchangeShortName", "volume", value.alias("_value"),
+                       F.when(prev > 0, F.abs(F.col("close") / prev - 1.0)).alias("_abs_r"))
+    impact = F.when(F.col("_value") > 0, F.col("_abs_r") / F.col("_value") * 1e6)
+    return days.groupBy("symbol").agg(
+        F.first("exchangeShortName").alias("exchangeShortName"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.count("volume").alias("volume_days"),
+        F.count(F.when(F.col("volume") == 0, True)).alias("zero_volume_days"),
+        F.avg("_value").alias("avg_traded_value"),
+        F.avg(impact).alias("amihud_illiquidity"))

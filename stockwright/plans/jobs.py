@@ -600,3 +600,10 @@ def price_range_52w(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     sits between them."""
     m = market(spark, root, as_of=as_date(as_of))
     return P.price_range_52w(m.valid_prices, m.as_of)
+
+
+def liquidity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per symbol, traded value, zero-volume days and Amihud illiquidity over
+    the year up to the as-of date."""
+    m = market(spark, root, as_of=as_date(as_of))
+    return P.liquidity(C.clean_prices(m.raw("historical_prices"), C.PRICE_VALUES), m.scope, m.as_of)

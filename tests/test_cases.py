@@ -461,3 +461,18 @@ def test_price_range_52w_case(spark):
     b = out["B"]
     # The close of 2023-12-31 is a year before the as-of date, so it is outside the span.
     assert (b.high_52w, b.low_52w, b.pct_below_high, b.pct_above_low, b.at_high) == (10.0, 10.0, 0.0, 0.0, True)
+
+
+def test_liquidity_case(spark):
+    day = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    rows = [("A", day[0], 10.0, 100, True), ("A", day[1], 11.0, 0, True), ("A", day[2], 11.0, None, True),
+            ("A", day[3], 12.1, 1000, True), ("A", day[4], 0.0, 5, False), ("Z", day[0], 1.0, 1, True)]
+    clean = spark.createDataFrame(rows, "symbol string, date date, close double, volume bigint, valid boolean")
+    out = P.liquidity(clean, scope(spark, "A"), D(2024, 12, 31)).collect()
+    # Z is not in scope; A's zero close is not a valid day.
+    assert len(out) == 1
+    a = out[0]
+    assert (a.trading_days, a.volume_days, a.zero_volume_days) == (4, 3, 1)
+    assert a.avg_traded_value == pytest.approx((1000 + 0 + 12100) / 3)
+    # Only the last day has both a return (+10%) and a positive traded value (12100).
+    assert a.amihud_illiquidity == pytest.approx(0.1 / 12100 * 1e6)
