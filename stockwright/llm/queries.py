@@ -14,6 +14,8 @@ from stockwright.llm.embedding_dedup import near_duplicate_vectors
 from stockwright.llm.exact_dedup import exact_duplicates
 from stockwright.llm.mixing import mix
 from stockwright.llm.packing import pack
+from stockwright.llm.passage_dedup import remove_repeated_passages
+from stockwright.llm.substring_dedup import remove_repeated_substrings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -94,3 +96,16 @@ def chat_digests(log: DataFrame) -> DataFrame:
     return chat.format_conversations(log).mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                 "formatted_chars long")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many words it repeats from earlier documents in passages of 13 or more."""
+    found = remove_repeated_passages(_read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many bytes it repeats from earlier documents in strings of 50 or more."""
+    found = remove_repeated_substrings(_read(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
