@@ -23,13 +23,16 @@ BLOCK_BYTES = 4 << 20
 KEYS = "shard int, block int, keys binary, several binary"
 
 
-def blocks_of(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+def blocks_of(docs: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...] = (),
+              block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """The documents (id, text, block), partitioned by block, and the number of
-    blocks. NULL texts are empty. Every later use reads the same shuffle."""
+    blocks. NULL texts are empty. Columns in ``carry`` come along as the fields
+    of ``rest``. Every later use reads the same shuffle."""
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 100)).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"))
+                       F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"),
+                       *([F.struct(*carry).alias("rest")] if carry else []))
     return rows.repartition(math.ceil(blocks / 3), "block"), blocks
 
 

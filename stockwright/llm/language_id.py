@@ -6,12 +6,14 @@ with every dictionary; the language whose dictionary gives the fewest bytes wins
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-RESULT = "id long, lang_pred string, score double, margin double"
+RESULT = "lang_pred string, score double, margin double, accepted boolean"
 
 
 def dictionaries(docs: DataFrame, rows: int = 200, size: int = 100_000, id_col: str = "doc_id",
@@ -36,51 +38,43 @@ def dictionaries(docs: DataFrame, rows: int = 200, size: int = 100_000, id_col:
     return out
 
 
-def identify(docs: DataFrame, models: dict[str, bytes], level: int = 6, least_margin: float = 0.001,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text.
+def language(text: str | Column, models: dict[str, bytes], level: int = 6, least_margin: float = 0.001) -> Column:
+    """The language of a whole text, as a struct.
 
-    Returns ``id_col``, lang_pred, score (0 to 1: how much of the weight
-    2^-bits the best language has), margin (how many times larger the second
-    best is, less 1) and accepted (the margin is ``least_margin`` or more).
-    lang_pred is ``und``, with score 0 and not accepted, when the text is NULL, has no letter, or
-    nothing was learned. Ties go to the language that comes first in the alphabet. Repeated rows give repeated results.
+    lang_pred is the language, score (0 to 1) how much of the weight 2^-bits it
+    has, margin how many times larger the second best is, less 1, and accepted
+    whether the margin is ``least_margin`` or more. lang_pred is ``und``, with score 0 and not
+    accepted, when the text is NULL, has no letter, or nothing was learned. Ties go to the
+    language that comes first in the alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(sorted(models.items()))
+    held = sorted(models.items())
 
-    def run(batches):
+    @F.pandas_udf(RESULT)
+    def predict(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         import zstandard as zstd
         names, tools = [], []
-        for lang, text in shared.value:
-            held = zstd.ZstdCompressionDict(text, dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            held.precompute_compress(level=level)
+        for lang, sample in held:
+            raw = zstd.ZstdCompressionDict(sample, dict_type=zstd.DICT_TYPE_RAWCONTENT)
+            raw.precompute_compress(level=level)
             names.append(lang)
-            tools.append(zstd.ZstdCompressor(level=level, dict_data=held, write_content_size=False,
+            tools.append(zstd.ZstdCompressor(level=level, dict_data=raw, write_content_size=False,
                                              write_dict_id=False))
-        for batch in batches:
-            langs, scores, margins = [], [], []
-            for text, letters in zip(batch.column(1), batch.column(2).to_pylist()):
-                if not letters or not names:
-                    best, score, margin = UNDETERMINED, 0.0, 0.0
-                else:
-                    data = text.as_py().lower().encode()
-                    sizes = [len(t.compress(data)) for t in tools]
-                    least = min(sizes)
-                    best = names[sizes.index(least)]
-                    score = 1 / sum(2.0 ** max(-1000, 8 * (least - s)) for s in sizes)
-                    second = sorted(sizes)[1] if len(sizes) > 1 else 2 * least
-                    margin = second / least - 1
-                langs.append(best)
-                scores.append(score)
-                margins.append(margin)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()),
-                                              pa.array(scores, pa.float64()), pa.array(margins, pa.float64())],
-                                             ["id", "lang_pred", "score", "margin"])
+        for batch, letters in batches:
+            out = []
+            for own, there in zip(batch, letters):
+                if not there or not names:
+                    out.append((UNDETERMINED, 0.0, 0.0, False))
+                    continue
+                data = own.lower().encode()
+                sizes = [len(t.compress(data)) for t in tools]
+                least = min(sizes)
+                score = 1 / sum(2.0 ** max(-1000, 8 * (least - s)) for s in sizes)
+                margin = (sorted(sizes)[1] if len(sizes) > 1 else 2 * least) / least - 1
+                out.append((names[sizes.index(least)], score, margin, margin >= least_margin))
+            yield pd.DataFrame(out, columns=["lang_pred", "score", "margin", "accepted"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    return (rows.mapInArrow(run, RESULT).withColumnRenamed("id", id_col)
-            .withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("margin") >= least_margin)))
+    c = F.col(text) if isinstance(text, str) else text
+    return predict(c, F.coalesce(c.rlike(r"\p{L}"), F.lit(False)))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

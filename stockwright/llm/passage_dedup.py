@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.exchange import blocks_of, by_id, by_shard, distinct, is_shared, shared_keys
-from stockwright.llm.text_arrays import (IS_SPACE, gram_hashes, lookup, prefix_hashes, range_hashes, slices, sliding_min,
-                                         texts, words)
+from stockwright.llm.text_arrays import IS_SPACE, Words, gram_hashes, lookup, slices, sliding_min, texts
 
 ANCHOR = 5
 EDGES = "shard int, block int, edges binary, docs binary, places binary, several binary"
@@ -26,21 +25,7 @@ _SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source_id",
                    ("source_start", pa.int64())])
 
 
-class _Words:
-    """The words of a run of texts: their hashes, text numbers and positions in their text."""
-
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.start, self.end, self.doc = words(data, offsets)
-        self.hashes = range_hashes(prefix_hashes(data), self.start, self.end)
-        self.first = np.searchsorted(self.doc, np.arange(len(offsets)))  # each text's first word
-
-    def windows(self, n: int) -> np.ndarray:
-        """Where ``n`` words of one text begin."""
-        last = len(self.doc) - n + 1
-        return np.flatnonzero(self.doc[:last] == self.doc[n - 1:]) if last > 0 else np.zeros(0, np.int64)
-
-
-def _anchors(w: _Words, n: int, at: np.ndarray) -> np.ndarray:
+def _anchors(w: Words, n: int, at: np.ndarray) -> np.ndarray:
     """For the windows that begin at ``at``: the smallest hash of a few words inside, equal for equal windows."""
     k = min(ANCHOR, n)
     return sliding_min(gram_hashes(w.hashes, k), n - k + 1)[at]
@@ -50,7 +35,7 @@ def _ask_anchors(n: int):
     def find(table: pa.Table):
         keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for first, _, data, offsets in slices(*texts(table["text"])):
-            w = _Words(data, offsets)
+            w = Words(data, offsets)
             at = w.windows(n)
             own, doc = _anchors(w, n, at), w.doc[at]
             new = np.ones(len(own), bool)
@@ -67,7 +52,7 @@ def _ask_edges(n: int, shards: int):
         edges, docs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if answers.num_rows:
             for first, _, data, offsets in slices(*texts(table["text"])):
-                w = _Words(data, offsets)
+                w = Words(data, offsets)
                 at = w.windows(n)
                 at = at[test(_anchors(w, n, at))]
                 edges.append(gram_hashes(w.hashes, n)[at])
@@ -131,7 +116,7 @@ def _remove(n: int):
         ids = table["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         counts, removed, kept, spans = [], [], [], []
         for first, last, data, offsets in slices(*texts(table["text"])):
-            w = _Words(data, offsets)
+            w = Words(data, offsets)
             at = w.windows(n)
             hit = lookup(gram_hashes(w.hashes, n)[at], edges)
             later = hit >= 0

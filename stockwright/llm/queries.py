@@ -6,15 +6,17 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm import chat, language_id
 from stockwright.llm.embedding_dedup import near_duplicate_vectors
 from stockwright.llm.exact_dedup import exact_duplicates
+from stockwright.llm.line_dedup import remove_repeated_lines
 from stockwright.llm.mixing import mix
 from stockwright.llm.packing import pack
 from stockwright.llm.passage_dedup import remove_repeated_passages
+from stockwright.llm.similar_sets import similar_documents
 from stockwright.llm.substring_dedup import remove_repeated_substrings
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,18 +40,18 @@ def tokenizer_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = No
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Per piece of a document, its place in the packed sequences and a checksum of its token ids."""
     packed = pack(_read(spark, root, "documents"), tokenizer_ranks())
-    one = packed.select("sequence_id", "ids", F.explode("pieces").alias("p"))
-    own = F.substring(F.col("ids"), (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
-    return one.select("p.doc_id", "p.start", "p.length", F.crc32(own).alias("ids_crc32"), "p.doc_tokens",
-                      "sequence_id", "p.offset")
+    marked = F.expr("transform(pieces, p -> struct(p AS at, crc32(substring("
+                    "ids, int(4 * p.offset + 1), int(4 * p.length))) AS ids_crc32))")
+    return packed.select("sequence_id", F.explode(marked).alias("p")).select(
+        "p.at.doc_id", "p.at.start", "p.at.length", "p.ids_crc32", "p.at.doc_tokens", "sequence_id", "p.at.offset")
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its predicted language, learned from three quarters of the labelled documents."""
     docs = _read(spark, root, "documents")
     models = language_id.dictionaries(docs.where(~language_id.held_out()))
-    return language_id.identify(docs, models).select(
-        "doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "margin", "accepted")
+    return (docs.select("doc_id", language_id.held_out().alias("held_out"), language_id.language("text", models).alias("p"))
+            .select("doc_id", "held_out", "p.*"))
 
 
 def repeating_weights(sources: list) -> list[float]:
@@ -57,14 +59,18 @@ def repeating_weights(sources: list) -> list[float]:
     return [(3.0, 1.0, 2.0)[i % 3] for i in range(len(sources))]
 
 
+def word_count(text: str = "text") -> Column:
+    """How many words a text has; 0 for NULL."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its words a mix of 150% of all words takes, beside its source's target."""
     docs = _read(spark, root, "documents")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    drawn, sources = mix(docs, size, repeating_weights)
+    drawn, sources = mix(docs, word_count(), repeating_weights)
     taken = drawn.groupBy("id").agg(F.sum("size").alias("taken"))
     few = F.broadcast(sources.withColumnRenamed("source", "of"))
-    return (docs.select("doc_id", "source", size.cast("long").alias("size"))
+    return (docs.select("doc_id", "source", word_count().alias("size"))
             .join(taken, F.col("doc_id") == F.col("id"), "left")
             .join(few, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
@@ -109,3 +115,13 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     found = remove_repeated_substrings(_read(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the first document of the group of near copies that it belongs to."""
+    return similar_documents(_read(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its text without the lines that other documents have first, exactly or nearly."""
+    return remove_repeated_lines(_read(spark, root, "documents"))

@@ -15,6 +15,9 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
 
+LOWER = np.arange(256, dtype=np.uint8)  # bytes with A to Z in lower case
+LOWER[ord("A"):ord("Z") + 1] += 32
+
 
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +51,15 @@ def range_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mixed((prefix[end] - prefix[start]) * _powers(size)[1][start] + (end - start).astype(np.uint64))
 
 
+def sequence_hashes(items: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the items from start up to end, which depend on their order."""
+    size = 1 << max(20, int(len(items)).bit_length())
+    powers, inverses = _powers(size)
+    prefix = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * powers[:len(items)], out=prefix[1:])
+    return mixed((prefix[end] - prefix[start]) * inverses[start] + (end - start).astype(np.uint64))
+
+
 def texts(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each text begins and ends."""
     column = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.large_string())
@@ -62,10 +74,11 @@ def texts(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(data: np.ndarray, offsets: np.ndarray, size: int = SLICE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``size`` bytes: first text, text after the last, bytes, offsets."""
+    """Runs of whole texts, of about ``size`` bytes and 32,768 texts at most: first text, text after the last, bytes, offsets."""
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + (1 << 15), len(offsets) - 1)
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
@@ -118,3 +131,17 @@ def lookup(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(table, keys[maybe]), len(table) - 1)
         out[maybe] = np.where(table[at] == keys[maybe], at, -1)
     return out
+
+
+class Words:
+    """The words of a run of texts: their hashes, text numbers and each text's first word."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.start, self.end, self.doc = words(data, offsets)
+        self.hashes = range_hashes(prefix_hashes(data), self.start, self.end)
+        self.first = np.searchsorted(self.doc, np.arange(len(offsets)))
+
+    def windows(self, n: int) -> np.ndarray:
+        """Where ``n`` words of one text begin."""
+        last = len(self.doc) - n + 1
+        return np.flatnonzero(self.doc[:last] == self.doc[n - 1:]) if last > 0 else np.zeros(0, np.int64)
