@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.exchange import by_shard
-from stockwright.llm.groups import roots
 from stockwright.llm.storage import stored
 
 
@@ -45,22 +44,20 @@ def connect(alike: np.ndarray, left: np.ndarray, right: np.ndarray, total: int,
     """Links that connect all items which any links connect.
 
     ``alike`` rates the pairs of ``left`` and ``right`` items, with -inf for those that can't be
-    linked; ``same`` decides. Each item is compared with the likeliest first, until the rest are connected."""
+    linked; ``same`` decides. The likeliest pairs are compared first, and those connected already not at all."""
+    i, j = np.nonzero(alike > -np.inf)
+    order = np.argsort(-alike[i, j], kind="stable")
+    i, j = left[i[order]], right[j[order]]
     a, b, root = [], [], np.arange(total)
-    rows = np.arange(len(left))
-    while len(rows):
+    for at in range(0, len(i), 4096):
         # Pairs that are connected already need no comparison.
-        part = alike[rows]
-        part[root[left[rows]][:, None] == root[right][None, :]] = -np.inf
-        best = part.argmax(axis=1)
-        more = part[np.arange(len(rows)), best] > -np.inf
-        rows, best = rows[more], best[more]
-        for i, j in zip(rows.tolist(), best.tolist()):
-            if same(int(left[i]), int(right[j])):
-                a.append(left[i])
-                b.append(right[j])
-            alike[i, j] = -np.inf
-        root = roots(total, np.array(a, np.int64), np.array(b, np.int64))
+        x, y = i[at:at + 4096], j[at:at + 4096]
+        apart = root[x] != root[y]
+        for p, q in zip(x[apart].tolist(), y[apart].tolist()):
+            if root[p] != root[q] and same(p, q):
+                a.append(p)
+                b.append(q)
+                root[root == max(root[p], root[q])] = min(root[p], root[q])
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
