@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.storage import stored
 
-# The published split pattern of the byte-level vocabulary. The second one leaves out the look-ahead, which only
-# matters where white-space characters follow one another, and is faster.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SINGLE_SPACES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+# The published split pattern of the byte-level vocabulary without its look-ahead, which only matters where several
+# white-space characters stand before a word: there the last one begins a part of its own.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 END_OF_TEXT = "<|endoftext|>"
 
 PIECES = "array<struct<doc_id:bigint,start:bigint,length:bigint,offset:bigint,doc_tokens:bigint>>"
@@ -37,14 +37,17 @@ def encoder(ranks: bytes):
     """A function from text to token ids, for the content of a ``.tiktoken`` rank file."""
     import tiktoken
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    special = {END_OF_TEXT: len(table)}
-    full = tiktoken.Encoding("runs", pat_str=PATTERN, mergeable_ranks=table, special_tokens=special)
-    quick = tiktoken.Encoding("single", pat_str=SINGLE_SPACES, mergeable_ranks=table, special_tokens=special)
-    runs = re.compile(r"\s\s")
+    own = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    runs = re.compile(WHITE + "{2}")
+    several = re.compile(f"(?<={WHITE})(?={WHITE}[^{WHITE[1:]})")
 
     def encode(text: str) -> list[int]:
-        own = full if runs.search(text) else quick
-        return own.encode(text, allowed_special="all") if END_OF_TEXT in text else own.encode_ordinary(text)
+        if END_OF_TEXT in text:
+            parts = text.split(END_OF_TEXT)
+            return [i for n, part in enumerate(parts) for i in ([len(table)] if n else []) + encode(part)]
+        if not runs.search(text):
+            return own.encode_ordinary(text)
+        return [i for part in several.split(text) for i in own.encode_ordinary(part)]
 
     return encode
 

@@ -18,7 +18,7 @@ from stockwright.llm.exchange import blocks_of, by_id, is_shared, shared_keys
 from stockwright.llm.groups import components
 from stockwright.llm.meeting import connect, links, sides
 from stockwright.llm.storage import stored
-from stockwright.llm.text_arrays import LOWER, Words, gram_hashes, mixed, slices, texts
+from stockwright.llm.text_arrays import LOWER, Words, gram_hashes, mixed, slices, sorted_set, texts
 
 PARTS = 3
 SETS = "id long, n_shingles long, digest long, shingles binary, signatures binary, block int"
@@ -46,7 +46,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
             whole = mixed(whole + w.hashes[w.first[own] + i])
         keys.append(whole)
         docs.append(own)
-    both = np.unique(np.concatenate(docs).astype(np.uint64) << np.uint64(48) | np.concatenate(keys) >> np.uint64(16))
+    both = sorted_set(np.concatenate(docs).astype(np.uint64) << np.uint64(48) | np.concatenate(keys) >> np.uint64(16))
     return (both >> np.uint64(48)).astype(np.int64), mixed(both & np.uint64((1 << 48) - 1))
 
 

@@ -11,5 +11,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared checkpoint folder and reads it
     back: later steps don't compute it again, and lost executors don't lose it."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    # Row groups are held in memory while they are written and read.
+    df.write.option("parquet.block.size", 16 << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

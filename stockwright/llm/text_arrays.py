@@ -19,7 +19,7 @@ LOWER = np.arange(256, dtype=np.uint8)  # bytes with A to Z in lower case
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers 0 to n of the base and of its inverse, modulo 2^64."""
     both = []
@@ -96,6 +96,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(offsets, start, "right") - 1
 
 
+def sorted_set(x: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 def gram_hashes(items: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every ``n`` items in a row."""
     if len(items) < n:
