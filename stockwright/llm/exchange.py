@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.llm.storage import release_memory
 from stockwright.llm.text_arrays import lookup
 
 BLOCK_BYTES = 4 << 20
@@ -38,6 +39,7 @@ def blocks_of(docs: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...
 
 def by_id(table: pa.Table) -> pa.Table:
     """A block's documents in the order of their ids, those without one last."""
+    release_memory()  # what the block before has left
     return table.sort_by("id")
 
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.storage import stored
+from stockwright.llm.storage import release_memory, stored
 
 # The published split pattern of the byte-level vocabulary without its look-ahead, which only matters where several
 # white-space characters stand before a word: there the last one begins a part of its own.
@@ -143,6 +143,7 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, slots: int = 64, end
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
+        release_memory()
         encode = encoder(shared.value)
         end = np.array([end_id], "<u4")
 

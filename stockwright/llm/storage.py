@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockwright.session import work_dir
@@ -14,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     # Row groups are held in memory while they are written and read.
     df.write.option("parquet.block.size", 16 << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_memory() -> None:
+    """Gives memory that a Python worker has freed back to the system; else workers keep it between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
-SLICE = 1 << 20
+SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -19,7 +19,7 @@ LOWER = np.arange(256, dtype=np.uint8)  # bytes with A to Z in lower case
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers 0 to n of the base and of its inverse, modulo 2^64."""
     both = []
