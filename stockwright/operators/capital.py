@@ -49,7 +49,7 @@ def cost_of_equity(expected: DataFrame, scope: DataFrame, rates: DataFrame, beta
 
 def cost_of_debt(income: DataFrame, balance: DataFrame) -> DataFrame:
     """EBIT, effective tax rate (clamped to 0..1, 0 without a pre-tax
-    profit) and after-tax cost of debt in percent (0 without debt) for each
+    profit, NULL when the tax expense is) and after-tax cost of debt in percent (0 without debt) for each
     symbol's latest year present in both statements."""
     inc = income.select("symbol", "calendarYear", "date", "ebitda", "depreciationAndAmortization",
                         "incomeBeforeTax", "incomeTaxExpense", "interestExpense")
@@ -60,8 +60,8 @@ def cost_of_debt(income: DataFrame, balance: DataFrame) -> DataFrame:
         F.max_by(F.struct(*cols), "calendarYear").alias("_m")).select("symbol", "_m.*")
     ibt = F.col("incomeBeforeTax")
     raw_tax = safe_div("incomeTaxExpense", "incomeBeforeTax")
-    tax = F.when(ibt.isNull() | (ibt <= 0), F.lit(0.0)).otherwise(
-        F.least(F.greatest(raw_tax, F.lit(0.0)), F.lit(1.0)))
+    tax = F.when(ibt.isNull() | (ibt <= 0), F.lit(0.0)).when(
+        raw_tax.isNotNull(), F.least(F.greatest(raw_tax, F.lit(0.0)), F.lit(1.0)))
     debt = F.col("totalDebt")
     atcd = F.when(debt.isNull() | (debt <= 0), F.lit(0.0)).otherwise(
         100.0 * safe_div("interestExpense", "totalDebt") * (1.0 - F.col("effective_tax_rate")))

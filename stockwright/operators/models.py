@@ -19,9 +19,11 @@ from pyspark.ml.feature import PCA, Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Vendor metrics used as model inputs: those present for most fiscal years.
+# Vendor metrics used as model inputs.
 FEATURES = ("bookValuePerShare", "priceToSalesRatio", "debtToEquity", "currentRatio", "roe", "roic",
-            "capexToOperatingCashFlow", "capexToRevenue", "grahamNumber", "rdexpenseGrowth")
+            "capexToOperatingCashFlow", "capexToRevenue", "grahamNumber", "rdexpenseGrowth", "inventoryTurnover",
+            "grahamNetNet", "fiveYShareholdersEquityGrowthPerShare", "fiveYOperatingCFGrowthPerShare",
+            "fiveYDividendperShareGrowthPerShare")
 
 
 def next_year_examples(metrics: DataFrame, returns: DataFrame,
@@ -80,7 +82,8 @@ def pca_classifier(examples: DataFrame, features: Sequence[str] = FEATURES, k: i
     Rows with a NULL feature are dropped."""
     spark: SparkSession = examples.sparkSession
     cols = list(features)
-    k = min(k, len(cols))
+    if k > len(cols):
+        raise ValueError(f"{k} components need as many features; there are {len(cols)}")
     split = split_year(examples) if split is None else split
     data = examples.dropna(subset=cols)
     train, test = data.where(F.col("year") < split), data.where(F.col("year") >= split)

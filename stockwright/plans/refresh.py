@@ -92,7 +92,7 @@ def read_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def log_rows(spark: SparkSession, warehouse: str, run_id: str, proc_name: str,
              counts: dict[str | None, int]) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = [(run_id, proc_name, ex, now, int(n)) for ex, n in counts.items()]
     store.append(spark.createDataFrame(rows, RUN_LOG_SCHEMA), store.table_path(warehouse, RUN_LOG))
 
@@ -244,7 +244,7 @@ def load_conformed(spark: SparkSession, root: str, warehouse: str, buckets: int
     # Rejects come from the stored clean table, not a second pass over raw prices.
     stored = spark.read.parquet(store.table_path(warehouse, "conformed/clean_prices"))
     write("price_rejects", stored.where(~F.col("valid")), ("bucket",))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     log = spark.createDataFrame([(n, now, int(c)) for n, c in counts.items()], LOAD_LOG_SCHEMA)
     store.append(log, store.table_path(warehouse, LOAD_LOG))
     return counts

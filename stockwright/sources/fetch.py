@@ -18,6 +18,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -57,11 +58,27 @@ def default_transport(url: str, timeout: float = 30.0) -> tuple[int, dict, str]:
         return err.code, dict(err.headers or {}), ""
 
 
+def retry_after(value: str | None) -> float:
+    """Seconds to wait for a Retry-After header, which holds seconds or a date; 1 when it holds neither."""
+    try:
+        return max(0.0, float(value))
+    except (TypeError, ValueError):
+        pass
+    try:
+        return max(0.0, parsedate_to_datetime(value).timestamp() - time.time())
+    except (TypeError, ValueError):
+        return 1.0
+
+
 def fetch_one(url: str, transport: Transport, max_attempts: int, max_wait: float,
-              sleep: Callable[[float], None] = time.sleep) -> tuple[int, int, str | None]:
-    """(status, attempts, body) of one URL under the retry rules."""
-    status, body = -1, None
-    for attempt in range(1, max_attempts + 1):
+              sleep: Callable[[float], None] = time.sleep, max_limited: int = 100) -> tuple[int, int, str | None]:
+    """(status, attempts, body) of one URL under the retry rules.
+
+    A rate limit (429) is waited out in full, up to ``max_limited`` times, and uses up none of the
+    ``max_attempts`` for other failures, whose waits grow up to ``max_wait``."""
+    failed = limited = 0
+    while True:
+        attempt = failed + limited + 1
         try:
             status, headers, text = transport(url)
         except OSError:
@@ -70,18 +87,15 @@ def fetch_one(url: str, transport: Transport, max_attempts: int, max_wait: float
             return status, attempt, text
         if status == 404:
             return status, attempt, None
-        if attempt == max_attempts:
-            break
         if status == 429:
-            wait = headers.get("Retry-After") or headers.get("retry-after") or "1"
-            try:
-                delay = float(wait)
-            except ValueError:
-                delay = 1.0
+            limited += 1
+            delay = retry_after(headers.get("Retry-After") or headers.get("retry-after"))
         else:
-            delay = min(2.0 ** (attempt - 1), max_wait)
-        sleep(min(max(delay, 0.0), max_wait))
-    return status, max_attempts, body
+            failed += 1
+            delay = min(2.0 ** (failed - 1), max_wait)
+        if failed == max_attempts or limited > max_limited:
+            return status, attempt, None
+        sleep(delay)
 
 
 def fetch_payloads(universe: DataFrame, url_template: str, transport: Transport | None = None,

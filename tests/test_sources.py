@@ -107,3 +107,12 @@ def test_publish_snapshot_replaces_only_its_date(spark, tmp_path):
     publish_snapshot(spark.createDataFrame([("C", d1)], "symbol string, snapshot_dt date"), path)
     got = sorted((r.symbol, r.snapshot_dt) for r in spark.read.parquet(path).collect())
     assert got == [("B", d2), ("C", d1)]
+
+
+def test_rate_limits_are_waited_out_in_full():
+    # Made-up answers: three long limits, then the payload.
+    answers = iter([(429, {"Retry-After": "90"}, ""), (429, {"Retry-After": "Thu, 01 Jan 1970 00:00:00 GMT"}, ""),
+                    (429, {"Retry-After": "3600"}, ""), (200, {}, "[]")])
+    waits = []
+    assert fetch_one("u", lambda url: next(answers), 1, 10.0, waits.append) == (200, 4, "[]")
+    assert waits == [90.0, 0.0, 3600.0]
