@@ -89,8 +89,8 @@ def mix(docs: DataFrame, size: F.Column, weigh: Callable[[list], list[float]], s
     NULL last. Returns the draws (id, source, size, epoch, shard, place; a
     document drawn twice has two rows; ``place`` orders a shard) and the
     sources (source, source_size, target). Whole documents are drawn, never
-    parts, so a source misses its target by less than its smallest document
-    that was left out. Documents of size 0 go with their block. Documents
+    parts, so a source misses its target by less than the smallest document
+    that was left out of the block used in part. Documents of size 0 go with their block. Documents
     without an id share one block. The driver holds one row per block, at most
     4,096 a source, whatever the size of the data: blocks grow instead.
     """

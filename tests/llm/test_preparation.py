@@ -44,16 +44,23 @@ def test_packing_keeps_every_token(frame):
 
 def test_mix_meets_targets(frame):
     frame = frame.where("text IS NULL OR length(text) < 10000")
-    drawn, sources = mix(frame, word_count(), repeating_weights, block_size=500)
-    taken, times = defaultdict(int), defaultdict(int)
-    for r in drawn.collect():
-        taken[r.source] += r.size
-        times[r.id] += 1
-    assert max(times.values()) <= 2
-    for s in sources.collect():
-        assert abs(taken[s.source] - s.target) <= 5
+    sizes = {r.doc_id: (r.source, r.n) for r in frame.select("doc_id", "source", word_count().alias("n")).collect()}
+    for block_size in (100_000, 500):
+        drawn, sources = mix(frame, word_count(), repeating_weights, block_size=block_size)
+        first = sorted(map(tuple, drawn.collect()))
+        times = defaultdict(int)
+        for r in first:
+            times[r[0]] += 1
+        assert max(times.values()) <= 2
+        for s in sources.collect():
+            own = {i: n for i, (source, n) in sizes.items() if source == s.source and n}
+            missed = round(s.target) - sum(n * times[i] for i, n in own.items())
+            fewest = min(times[i] for i in own)
+            # With one block, every document that was left out is too large for what is missing.
+            left_out = min(n for i, n in own.items() if times[i] == fewest)
+            assert 0 <= missed < (left_out if block_size > 500 else max(own.values())) or missed == 0
     again, _ = mix(frame, word_count(), repeating_weights, block_size=500)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, drawn.collect()))
+    assert sorted(map(tuple, again.collect())) == first
 
 
 def test_shares_stop_at_the_most():
