@@ -56,12 +56,14 @@ def growth_screen(spark: SparkSession, analysis: DataFrame, score: DataFrame, ra
     ``min_score``, best growth score first.
 
     "Not held" has SQL ``NOT IN`` semantics: one active holding with a NULL
-    symbol empties the result. Spark plans it as a null-aware anti join.
+    symbol empties the result. That is tested apart, as Spark always
+    broadcasts the whole list of a ``NOT IN``.
     """
     cand = (analysis.join(score.select("symbol", "growth_score"), "symbol")
             .where(F.col("growth_score") >= min_score))
     held = lots.where(F.col("active")).select(F.col("_symbol").alias("symbol"))
-    cand = spark.sql("SELECT * FROM {c} WHERE symbol NOT IN (SELECT symbol FROM {h})", c=cand, h=held)
+    cand = spark.sql("SELECT * FROM {c} WHERE NOT EXISTS (SELECT 1 FROM {h} WHERE symbol IS NULL)", c=cand, h=held)
+    cand = cand.join(held, "symbol", "left_anti")
     df = (cand.join(ratings.select("symbol", *RATING_COLUMNS), "symbol", "left")
           .join(view.select("symbol", "company_cap", "industry", "sector", "beta", "_5yr_avg_eps",
                             "_50day_avg_price", "_200day_avg_price"), "symbol", "left")
