@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.storage import release_memory
-from stockwright.llm.text_arrays import lookup
+from stockwright.llm.text_arrays import lookup, sorted_set
 
 BLOCK_BYTES = 4 << 20
 KEYS = "shard int, block int, keys binary, several binary"
@@ -54,12 +54,28 @@ def distinct(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ranked[first], order[first], np.minimum.reduceat(own, first) != np.maximum.reduceat(own, first)
 
 
+def with_several(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and whether each is in several documents; sorts no positions, so it is quicker than ``distinct``."""
+    ranked = np.sort(keys)
+    again = np.append(False, ranked[1:] == ranked[:-1]) if len(ranked) else np.zeros(0, bool)
+    ranked, repeated = ranked[~again], sorted_set(ranked[again])
+    at = lookup(keys, repeated)
+    known = np.flatnonzero(at >= 0)
+    least, most = np.full(len(repeated), ~np.uint64(0)), np.zeros(len(repeated), np.uint64)
+    np.minimum.at(least, at[known], doc[known].astype(np.uint64))
+    np.maximum.at(most, at[known], doc[known].astype(np.uint64))
+    several = np.zeros(len(ranked), bool)
+    several[np.searchsorted(ranked, repeated)] = least != most
+    return ranked, several
+
+
 def by_shard(keys: np.ndarray, shards: int):
     """Each shard with the positions of its keys, which stay in order."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
+    shard = (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))  # short numbers are sorted faster
     order = np.argsort(shard, kind="stable")
-    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-    return [(int(shard[own[0]]), own) for own in np.split(order, cuts[1:])] if len(order) else []
+    ranked = shard[order]
+    cuts = np.flatnonzero(ranked[1:] != ranked[:-1]) + 1
+    return [(int(shard[own[0]]), own) for own in np.split(order, cuts)] if len(order) else []
 
 
 def _short(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -76,7 +92,7 @@ def shared_keys(blocks: DataFrame, shards: int,
     document only are also returned; ``is_shared`` reads the answer."""
     def ask(table: pa.Table) -> pa.Table:
         keys, doc = find(by_id(table))
-        keys, _, several = distinct(_short(keys, shards), doc)
+        keys, several = with_several(_short(keys, shards), doc)
         parts = by_shard(keys, shards)
         return pa.table({
             "shard": pa.array([s for s, _ in parts], pa.int32()),
