@@ -18,13 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.storage import release_memory, stored
+from stockwright.llm.storage import batches_of, release_memory, stored
 
 # The published split pattern of the byte-level vocabulary without its look-ahead, which only matters where several
 # white-space characters stand before a word: there the last one begins a part of its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 END_OF_TEXT = "<|endoftext|>"
+BATCH_BYTES = 4 << 20
 
 PIECES = "array<struct<doc_id:bigint,start:bigint,length:bigint,offset:bigint,doc_tokens:bigint>>"
 SEQUENCES = f"sequence_id bigint, ids binary, pieces {PIECES}, open boolean"
@@ -160,8 +161,9 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, slots: int = 64, end
                 rows = []
         yield _batch(rows)
 
-    packed = stored(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, SEQUENCES),
-                    "packed-sequences")
+    with batches_of(docs.sparkSession, BATCH_BYTES):
+        packed = stored(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, SEQUENCES),
+                        "packed-sequences")
     merged = (packed.where("open").withColumn("of", F.shiftright("sequence_id", 36) / group)
               .groupBy(F.floor("of")).applyInArrow(_merge(length), SEQUENCES))
     return packed.where("NOT open").unionByName(merged).drop("open")
