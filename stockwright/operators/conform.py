@@ -302,13 +302,13 @@ def screener_beta(raw: DataFrame) -> DataFrame:
 def sector_pe_latest(raw: DataFrame) -> DataFrame:
     """Latest usable sector P/E per (sector_key, exchange).
 
-    sector_key is the trimmed, lower-cased sector. Rows with NULL pe are
-    ignored; ties in the latest load take the greatest pe.
+    sector_key is the trimmed, lower-cased sector; blank and missing ones are
+    keys too. Rows with NULL pe are ignored; ties in the latest load take the
+    greatest pe.
     """
     df = (raw.where(F.col("pe").isNotNull())
-          .select(norm_lower("sector").alias("sector_key"), norm_upper("exchange").alias("exchange"),
-                  "pe", F.col("date").alias("as_of_date"), "date_added")
-          .where(F.col("sector_key").isNotNull() & F.col("exchange").isNotNull()))
+          .select(F.lower(F.trim("sector")).alias("sector_key"), F.upper(F.trim("exchange")).alias("exchange"),
+                  "pe", F.col("date").alias("as_of_date"), "date_added"))
     out = latest_per_key(df, ["sector_key", "exchange"], ["pe", "as_of_date"], prefer=["pe"])
     return out.select("sector_key", "exchange", "pe", "as_of_date", "date_added")
 

@@ -128,7 +128,7 @@ def refresh(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[
             raise RefreshStopped(f"stopped before {stage.proc_name}; resume with run_id={run_id}")
         for name, build in stage.tables:
             df = with_exchange(m, build(m)).where(F.col(store.EXCHANGE).isin(pending))
-            store.write_partitions(df, store.table_path(warehouse, name))
+            store.refresh_partitions(df, store.table_path(warehouse, name), store.EXCHANGE, pending)
         counted_path = store.table_path(warehouse, stage.counted)
         per_ex = {}
         if store.has_data(spark, counted_path):

@@ -1,6 +1,4 @@
-SELECT sector_key, exchange, pe, as_of_date, date_added FROM (
-  SELECT NULLIF(lower(trim(sector)), '') AS sector_key, NULLIF(upper(trim(exchange)), '') AS exchange, pe,
-         date AS as_of_date, date_added
-  FROM sector_pe WHERE pe IS NOT NULL)
-WHERE sector_key IS NOT NULL AND exchange IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY sector_key, exchange ORDER BY date_added DESC, pe DESC, as_of_date DESC) = 1
+SELECT lower(trim(sector)) AS sector_key, upper(trim(exchange)) AS exchange, pe, date AS as_of_date, date_added
+FROM sector_pe WHERE pe IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lower(trim(sector)), upper(trim(exchange))
+                           ORDER BY date_added DESC, pe DESC, as_of_date DESC) = 1

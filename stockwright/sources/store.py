@@ -9,7 +9,7 @@ rewrites only the buckets its batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +30,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet data file (an emptied
-    table keeps its folder but no files)."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The Parquet data files under ``path``; none when it doesn't exist."""
     if not exists(spark, path):
-        return False
+        return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     it = p.getFileSystem(conf).listFiles(p, True)
     while it.hasNext():
-        if it.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
+        file = it.next().getPath().toString()
+        if file.endswith(".parquet"):
+            yield file
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one Parquet data file (an emptied
+    table keeps its folder but no files)."""
+    return next(data_files(spark, path), None) is not None
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -60,6 +65,21 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str] = (
      .partitionBy(*partition_cols).parquet(path))
 
 
+def refresh_partitions(df: DataFrame, path: str, column: str, values: Iterable[str | int]) -> None:
+    """Replace the partitions of ``values`` (plain codes or numbers) by the rows of ``df``.
+
+    A partition for which ``df`` has no rows becomes empty: a partition overwrite leaves it
+    as it was, so it is known by its old files and overwritten with an empty one."""
+    spark = df.sparkSession
+    folders = [f"{path}/{column}={v}" for v in values]
+    old = {f: set(data_files(spark, f)) for f in folders}
+    write_partitions(df, path, (column,))
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
+    for folder, files in old.items():
+        if files & set(data_files(spark, folder)):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
 def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

@@ -128,7 +128,14 @@ class PriceStreamSink:
 def start_price_stream(spark: SparkSession, landing: str, schema, sink: PriceStreamSink, checkpoint: str,
                        files_per_batch: int = 1) -> StreamingQuery:
     """Starts the stream over the landing folder; it processes what is
-    there (``availableNow``) in batches of ``files_per_batch`` files."""
+    there (``availableNow``) in batches of ``files_per_batch`` files.
+
+    Stored keys record the batch last applied to them, and a new checkpoint
+    counts batches from 0 again. So a store that holds rows can't be continued
+    with a new checkpoint: its revisions would be taken for replays."""
+    if store.has_data(spark, sink.state_path) and not store.exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        raise ValueError(f"{sink.store_dir} was filled with another checkpoint than {checkpoint}; "
+                         "resume with that one, or start with an empty store")
     src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
            .parquet(landing))
     return (src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

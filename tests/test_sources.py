@@ -3,6 +3,7 @@
 import datetime as dt
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -109,6 +110,50 @@ def test_publish_snapshot_replaces_only_its_date(spark, tmp_path):
     assert got == [("B", d2), ("C", d1)]
 
 
+def test_refreshed_partition_without_rows_becomes_empty(spark, tmp_path):
+    from stockwright.sources.store import refresh_partitions
+    path, schema = str(tmp_path / "t"), "symbol string, ex string"
+    refresh_partitions(spark.createDataFrame([("A", "NYSE"), ("B", "NSE"), ("C", "BSE")], schema), path, "ex",
+                       ["NYSE", "NSE", "BSE"])
+    refresh_partitions(spark.createDataFrame([("D", "NYSE")], schema), path, "ex", ["NYSE", "NSE", "AMEX"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("C", "BSE"), ("D", "NYSE")]
+    refresh_partitions(spark.createDataFrame([], schema), path, "ex", ["NYSE", "BSE"])
+    assert spark.read.parquet(path).count() == 0
+
+
+def test_sector_pe_keeps_blank_and_missing_sectors(spark):
+    from stockwright.operators.conform import sector_pe_latest
+    d1, d2 = dt.date(2026, 1, 5), dt.date(2026, 2, 5)
+    rows = [(" Energy", "nyse", 9.0, d1, d1), ("energy ", "NYSE", 8.0, d2, d2), ("ENERGY", "NYSE", None, d2, d2),
+            (" ", "NYSE", 7.0, d1, d1), (None, "NYSE", -6.0, d1, d1), ("Gold", "NYSE", None, d1, d1)]
+    got = sector_pe_latest(spark.createDataFrame(
+        rows, "sector string, exchange string, pe double, date date, date_added date")).collect()
+    assert {(r.sector_key, r.exchange, r.pe, r.as_of_date) for r in got} == {
+        ("energy", "NYSE", 8.0, d2), ("", "NYSE", 7.0, d1), (None, "NYSE", -6.0, d1)}
+
+
+def test_price_stream_refuses_a_new_checkpoint_over_a_filled_store(spark, tmp_path):
+    from stockwright.streaming import prices as S
+    d = dt.date(2026, 1, 5)
+    schema = ("symbol string, date date, open double, high double, low double, close double, adjClose double, "
+              "volume bigint, vwap double, date_added date")
+
+    def land(close, load):
+        S.land_loads(spark.createDataFrame([("A", d, 1.0, 1.0, 1.0, close, close, 1, 1.0, load)], schema), landing)
+
+    def run(checkpoint):
+        return S.run_price_stream(spark, landing, spark.read.parquet(landing).schema, store_dir, str(tmp_path / checkpoint))
+
+    landing, store_dir = str(tmp_path / "landing"), str(tmp_path / "store")
+    land(1.0, d)
+    assert run("first")
+    land(2.0, dt.date(2026, 2, 5))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run("second")
+    assert run("first")
+    assert [r.close for r in S.clean_table(spark, store_dir).collect()] == [2.0]
+
+
 def test_rate_limits_are_waited_out_in_full():
     # Made-up answers: three long limits, then the payload.
     answers = iter([(429, {"Retry-After": "90"}, ""), (429, {"Retry-After": "Thu, 01 Jan 1970 00:00:00 GMT"}, ""),
