@@ -2,6 +2,7 @@
 
 Each language has a dictionary of raw text. A text, in lower case, is compressed
 with every dictionary; the language whose dictionary gives the fewest bytes wins.
+Long texts are compressed in pieces: else they would soon be a better dictionary of themselves.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+PIECE = 10_000  # bytes
 RESULT = "lang_pred string, score double, margin double, accepted boolean"
 
 
@@ -66,7 +68,8 @@ def language(text: str | Column, models: dict[str, bytes], level: int = 6, least
                     out.append((UNDETERMINED, 0.0, 0.0, False))
                     continue
                 data = own.lower().encode()
-                sizes = [len(t.compress(data)) for t in tools]
+                pieces = [data[i:i + PIECE] for i in range(0, len(data), PIECE)]
+                sizes = [sum(len(t.compress(p)) for p in pieces) for t in tools]
                 least = min(sizes)
                 score = 1 / sum(2.0 ** max(-1000, 8 * (least - s)) for s in sizes)
                 margin = (sorted(sizes)[1] if len(sizes) > 1 else 2 * least) / least - 1

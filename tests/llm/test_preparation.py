@@ -83,6 +83,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.p.lang_pred for r in none} == {"und"}
 
 
+def test_long_texts_have_as_clear_a_language(spark):
+    rng = random.Random(2)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(2000)]
+             for lang, letters in (("x", "abcdefghij"), ("y", "efghijklmn"))}
+    models = {lang: " ".join(rng.choices(own, k=15_000)).encode() for lang, own in words.items()}
+    text = " ".join(rng.choices(words["x"], k=300_000))
+    data = spark.createDataFrame([(text[:9_000],), (text,)], "text string")
+    short, long = (r.p for r in data.coalesce(1).select(language_id.language("text", models).alias("p")).collect())
+    assert long.lang_pred == "x" and long.accepted and long.margin > short.margin / 2
+
+
 def test_chat_round_trip(spark):
     # Made-up turns full of control strings.
     rng = random.Random(1)
