@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
@@ -43,7 +44,6 @@ def test_packing_keeps_every_token(frame):
 
 
 def test_mix_meets_targets(frame):
-    frame = frame.where("text IS NULL OR length(text) < 10000")
     sizes = {r.doc_id: (r.source, r.n) for r in frame.select("doc_id", "source", word_count().alias("n")).collect()}
     for block_size in (100_000, 500):
         drawn, sources = mix(frame, word_count(), repeating_weights, block_size=block_size)
@@ -63,6 +63,15 @@ def test_mix_meets_targets(frame):
     assert sorted(map(tuple, again.collect())) == first
 
 
+def test_mix_goes_on_after_a_long_document(spark):
+    """One document has half of all words; the small ones alone can fill the target."""
+    data = [(0, 5000, "a")] + [(i, 10, "a") for i in range(1, 501)]
+    frame = spark.createDataFrame(data, "doc_id long, n long, source string")
+    for seed in range(3):
+        drawn, _ = mix(frame, F.col("n"), lambda s: [1.0], share=.5, block_size=1000, seed=seed)
+        assert 4990 < drawn.agg(F.sum("size")).first()[0] <= 5000
+
+
 def test_shares_stop_at_the_most():
     assert share_out([10, 100, 100], [3, 1, 2], 150, 2) == pytest.approx([20, 130 / 3, 260 / 3])
 
