@@ -17,6 +17,7 @@ from stockwright.llm.mixing import mix
 from stockwright.llm.packing import pack
 from stockwright.llm.passage_dedup import remove_repeated_passages
 from stockwright.llm.similar_sets import similar_documents
+from stockwright.llm.storage import stored
 from stockwright.llm.substring_dedup import remove_repeated_substrings
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,12 +67,13 @@ def word_count(text: str = "text") -> Column:
 
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its words a mix of 150% of all words takes, beside its source's target."""
-    docs = _read(spark, root, "documents")
-    drawn, sources = mix(docs, word_count(), repeating_weights)
-    taken = drawn.groupBy("id").agg(F.sum("size").alias("taken"))
+    # Ids can be missing or repeated, so each row gets a number.
+    docs = stored(_read(spark, root, "documents").select("doc_id", "source", word_count().alias("size"),
+                                                         F.monotonically_increasing_id().alias("row")), "document-words")
+    drawn, sources = mix(docs, F.col("size"), repeating_weights, carry=("row",))
+    taken = drawn.groupBy(F.col("rest.row").alias("row")).agg(F.sum("size").alias("taken"))
     few = F.broadcast(sources.withColumnRenamed("source", "of"))
-    return (docs.select("doc_id", "source", word_count().alias("size"))
-            .join(taken, F.col("doc_id") == F.col("id"), "left")
+    return (docs.join(taken, "row", "left")
             .join(few, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 

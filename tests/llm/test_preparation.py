@@ -3,7 +3,7 @@
 import os
 import random
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 import rows
+from corpus_pipeline import mix_sources
 from stockwright.llm import chat, language_id
 from stockwright.llm.mixing import mix, share_out
 from stockwright.llm.packing import pack
-from stockwright.llm.queries import predicted_languages, repeating_weights, tokenizer_ranks, word_count
+from stockwright.llm.queries import mixed_words, predicted_languages, repeating_weights, tokenizer_ranks, word_count
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,16 @@ def test_mix_goes_on_after_a_long_document(spark):
         assert 4990 < drawn.agg(F.sum("size")).first()[0] <= 5000
 
 
+def test_mix_of_missing_and_repeated_ids(spark, tmp_path):
+    """Every row counts for itself: 12 draws from 8 rows of two words."""
+    data = [(i, f"{name}{n} word", "a") for i, name in ((None, "x"), (1, "y")) for n in range(4)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, source string")
+    times = Counter(r.text for r in mix_sources(spark, frame, "").collect())
+    assert len(times) == 8 and max(times.values()) == 2 and times.total() == 12
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(r.taken for r in mixed_words(spark, str(tmp_path)).collect()) == [2] * 4 + [4] * 4
+
+
 def test_shares_stop_at_the_most():
     assert share_out([10, 100, 100], [3, 1, 2], 150, 2) == pytest.approx([20, 130 / 3, 260 / 3])
 
