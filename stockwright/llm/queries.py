@@ -16,6 +16,8 @@ from stockwright.llm.line_dedup import remove_repeated_lines
 from stockwright.llm.mixing import mix
 from stockwright.llm.packing import pack
 from stockwright.llm.passage_dedup import remove_repeated_passages
+from stockwright.llm.periodic_runs import collapse_periodic_runs
+from stockwright.llm.sharding import shard_documents
 from stockwright.llm.similar_sets import similar_documents
 from stockwright.llm.storage import stored
 from stockwright.llm.substring_dedup import remove_repeated_substrings
@@ -106,6 +108,25 @@ def chat_digests(log: DataFrame) -> DataFrame:
                 "formatted_chars long")
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs of words: how many, the one with most periods, and checksums of all runs and
+    of the text without the repetitions."""
+    most = F.expr("array_max(transform(runs, r -> struct(r.length / r.period AS times, -r.start AS start, "
+                  "-r.period AS period, r.length AS length)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return (collapse_periodic_runs(docs).withColumn("most", most)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"),
+                    "most.length", (-F.col("most.period")).alias("period"),
+                    F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256")))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its shard of 24 with near equal bytes, and its place there."""
+    return shard_documents(_read(spark, root, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words it repeats from earlier documents in passages of 13 or more."""
     found = remove_repeated_passages(_read(spark, root, "documents"))
