@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import safe_div
+from stockwright.functions import int_year, safe_div
 
 YEARS = (1, 2, 3, 4, 5)
 
@@ -110,3 +110,30 @@ def fair_price(view: DataFrame, dcf: DataFrame) -> DataFrame:
     df = df.withColumn("avg_fair_price", avg)
     return df.select("symbol", "fair_value", "grahamNumber", "avg_fair_price", "live_price",
                      safe_div("avg_fair_price", "live_price").alias("fair_price_over_live_price"))
+
+
+def valuation_history(valid: DataFrame, income_raw: DataFrame, mismatches: DataFrame) -> DataFrame:
+    """P/E and price to sales of every symbol and day, on the annual result that was published before that day.
+
+    Of the results filed before a day the one of the latest fiscal year counts, and of those the one filed last, so
+    a restatement counts from its own filing on. Results filed later never change a day's row. Days before
+    the first filing have none. ``mismatches`` (symbol, calendarYear) names results in another currency than the
+    price, which give no ratio. A loss gives a negative P/E.
+
+    A symbol's filings, one per fiscal year and filing day, travel as one short list next to its prices, so the
+    prices are shuffled once and each day looks its result up in the list.
+    """
+    order = ["date_added", "acceptedDate", "eps", "revenue", "weightedAverageShsOut"]
+    filings = (income_raw.where(F.col("fillingDate").isNotNull())
+               .groupBy("symbol", int_year("calendarYear").alias("fiscal_year"), F.col("fillingDate").alias("filed"))
+               .agg(F.max(F.struct(*order)).alias("r")))
+    other = mismatches.select("symbol", F.col("calendarYear").alias("fiscal_year"), F.lit(True).alias("foreign"))
+    lists = (filings.join(other, ["symbol", "fiscal_year"], "left").groupBy("symbol")
+             .agg(F.collect_list(F.struct("fiscal_year", "filed", "r", "foreign")).alias("results")))
+    known = F.array_max(F.filter("results", lambda r: r["filed"] < F.col("date")))
+    days = (valid.join(lists, "symbol").select("symbol", "date", "close", known.alias("k")).where(F.col("k").isNotNull()))
+    own = F.col("k.foreign").isNull()
+    sales = F.when(F.col("k.r.weightedAverageShsOut") != 0, F.col("close") * F.col("k.r.weightedAverageShsOut"))
+    return days.select("symbol", "date", "close", "k.fiscal_year", "k.filed",
+                       F.when(own, safe_div("close", "k.r.eps")).alias("pe_ratio"),
+                       F.when(own, safe_div(sales, "k.r.revenue")).alias("price_to_sales"))

@@ -19,6 +19,7 @@ from stockwright.operators import portfolio as PF
 from stockwright.operators import prices as P
 from stockwright.operators import quality as Q
 from stockwright.operators import reports as RP
+from stockwright.operators import valuation as V
 from stockwright.plans import refresh as RF
 from stockwright.plans.market import Market
 from stockwright.sources import store
@@ -318,6 +319,18 @@ def currency_mismatch_report(spark: SparkSession, root: str, as_of=None) -> Data
     return Q.currency_mismatch_report(m.raw("income_statement"), m.raw("symbol_list"), m.as_of)
 
 
+def price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of trading days that a symbol's price history lacks."""
+    m = market(spark, root)
+    return Q.price_gaps(m.clean_prices, m.raw("symbol_list"))
+
+
+def valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    """P/E and price to sales per symbol and day, on results published before that day."""
+    m = market(spark, root)
+    return V.valuation_history(m.valid_prices_all, m.raw("income_statement"), currency_mismatch_report(spark, root))
+
+
 def distinct_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
     m = market(spark, root)
     return Q.distinct_symbols_approx(C.valid_prices(m.clean_prices), m.raw("symbol_list"))

@@ -44,6 +44,25 @@ INCOME_ROW = T.StructType([
     T.StructField("finalLink", T.StringType()),
 ])
 
+
+
+def _statement(*amounts: str) -> T.StructType:
+    """The fields that every annual statement has, and whole amounts."""
+    head = [f for f in INCOME_ROW if f.name in ("symbol", "date", "reportedCurrency", "fillingDate", "acceptedDate",
+                                                "calendarYear", "period")]
+    return T.StructType([*head, *[T.StructField(a, T.LongType()) for a in amounts]])
+
+
+BALANCE_ROW = _statement("cashAndCashEquivalents", "inventory", "totalCurrentAssets", "totalAssets",
+                         "totalCurrentLiabilities", "totalLiabilities", "totalDebt", "netDebt", "totalStockholdersEquity")
+CASH_FLOW_ROW = _statement("netIncome", "depreciationAndAmortization", "operatingCashFlow", "capitalExpenditure",
+                           "freeCashFlow", "dividendsPaid")
+SHARES_ROW = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("date", T.TimestampNTZType()),
+    T.StructField("freeFloat", T.DoubleType()), T.StructField("floatShares", T.LongType()),
+    T.StructField("outstandingShares", T.LongType()),
+])
+
 PRICE_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "adjClose", "volume", "date_added")
 STATEMENT_COLUMNS = ("symbol", "date", "reportedCurrency", "calendarYear", "revenue", "netIncome", "eps",
                      "date_added")
