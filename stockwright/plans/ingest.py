@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from stockwright.functions import int_year
 from stockwright.operators import conform as C
+from stockwright.sources import files, store
 from stockwright.sources import payloads as P
-from stockwright.sources import store
 
 LEDGER = "load_ledger"
 OUTCOMES = ("stored", "quarantined", "payload")
@@ -106,13 +106,8 @@ def apply_loads(spark: SparkSession, warehouse: str, table: str, payloads: DataF
         if not others.isEmpty():
             old = spark.read.schema(new.schema).parquet(path).where(F.col("date_added").isin(loads))
             new = new.unionByName(old.join(others, ["date_added", "symbol"], "left_semi"))
-    folders = [f"{path}/outcome={o}/date_added={load}" for o in OUTCOMES for load in loads]
-    before = {f: set(store.data_files(spark, f)) for f in folders}
-    store.write_partitions(new, path, ("outcome", "date_added"))
-    nothing = spark.createDataFrame([], new.drop("outcome", "date_added").schema)
-    for folder, files in before.items():  # of an outcome that the load no longer has, the old files are still there
-        if files & set(store.data_files(spark, folder)):
-            nothing.write.mode("overwrite").parquet(folder)
+    store.refresh_folders(new, path, ("outcome", "date_added"),
+                          [f"outcome={o}/date_added={load}" for o in OUTCOMES for load in loads])
     written = spark.read.schema(new.schema).parquet(path).where(F.col("date_added").isin(loads))
     count = lambda outcome: F.count_if(F.col("outcome") == outcome)
     entries = written.groupBy("date_added", "symbol").agg(
@@ -156,3 +151,38 @@ def ingest_loads(spark: SparkSession, warehouse: str, payloads: Mapping[str, Dat
     for table in tables or payloads:
         apply_loads(spark, warehouse, table, payloads[table])
     return ledger(spark, warehouse)
+
+
+SYMBOL_FIELDS = T.StructType([T.StructField(c, T.DoubleType() if c == "price" else T.StringType()) for c in (
+    "symbol", "name", "price", "exchange", "exchangeShortName", "type")])
+SCREENER_FIELDS = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("companyName", T.StringType()),
+    T.StructField("marketCap", T.LongType()), T.StructField("sector", T.StringType()),
+    T.StructField("industry", T.StringType()), T.StructField("beta", T.DoubleType()),
+    T.StructField("price", T.DoubleType()), T.StructField("lastAnnualDividend", T.DoubleType()),
+    T.StructField("volume", T.LongType()), T.StructField("exchange", T.StringType()),
+    T.StructField("exchangeShortName", T.StringType()), T.StructField("country", T.StringType()),
+    T.StructField("isEtf", T.BooleanType()), T.StructField("isActivelyTrading", T.BooleanType())])
+SECTOR_FIELDS = T.StructType([T.StructField("date", T.DateType()), T.StructField("sector", T.StringType()),
+                              T.StructField("exchange", T.StringType()), T.StructField("pe", T.DoubleType())])
+
+
+def load_snapshots(spark: SparkSession, folder: str, warehouse: str,
+                   exchanges: Sequence[str] = ("NYSE", "NASDAQ", "NSE")) -> dict[str, DataFrame]:
+    """Loads the snapshot files under ``folder`` (see ``sources.files``) into typed raw tables and returns these.
+
+    The symbol master is replaced by its latest load. The screener and sector P/E loads of the chosen exchanges
+    are added; one that is there already is replaced, so a load can be repeated, also with fewer rows.
+    Values are stored exactly as sent.
+    """
+    master, loads = files.read_snapshots(spark, folder, "symbol_list", SYMBOL_FIELDS)
+    store.replace(master.where(F.col("date_added") == F.lit(loads[-1][0]).cast("date")),
+                  store.table_path(warehouse, "symbol_list"))
+    found = {"symbol_list": spark.read.parquet(store.table_path(warehouse, "symbol_list"))}
+    for table, fields in (("stock_screener", SCREENER_FIELDS), ("sector_pe", SECTOR_FIELDS)):
+        rows, parts = files.read_snapshots(spark, folder, table, fields, exchanges)
+        path = store.table_path(warehouse, table)
+        store.refresh_folders(rows, path, ("date_added", files.MARKET),
+                              [f"date_added={load}/{files.MARKET}={code}" for load, code in parts])
+        found[table] = store.read(spark, path, rows.schema).select(*fields.names, "date_added")
+    return found

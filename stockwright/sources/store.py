@@ -65,21 +65,26 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str] = (
      .partitionBy(*partition_cols).parquet(path))
 
 
-def refresh_partitions(df: DataFrame, path: str, column: str, values: Iterable[str | int]) -> None:
-    """Replace the partitions of ``values`` (plain codes or numbers) by the rows of ``df``.
+def refresh_folders(df: DataFrame, path: str, columns: Sequence[str], folders: Iterable[str]) -> None:
+    """Replace the partitions in ``folders`` (such as ``year=2024/month=5``) by the rows of ``df``.
 
     A partition for which ``df`` has no rows becomes empty: a partition overwrite leaves it
     as it was, so it is known by its old files and overwritten with an empty one."""
     spark = df.sparkSession
-    folders = [f"{path}/{column}={v}" for v in values]
+    folders = [f"{path}/{f}" for f in folders]
     old = {f: set(data_files(spark, f)) for f in folders}
-    write_partitions(df, path, (column,))
-    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
+    write_partitions(df, path, columns)
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name not in columns]))
     for folder, files in old.items():
         if files & set(data_files(spark, folder)):
             nothing.write.mode("overwrite").parquet(folder)
 
 
+def refresh_partitions(df: DataFrame, path: str, column: str, values: Iterable[str | int]) -> None:
+    """``refresh_folders`` for the partitions of one column with ``values`` (plain codes or numbers)."""
+    refresh_folders(df, path, (column,), [f"{column}={v}" for v in values])
+
+
 def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

@@ -76,3 +76,32 @@ def test_statements_keep_the_row_accepted_last(spark, tmp_path):
     ingest.apply_loads(spark, str(tmp_path), "balance_sheet", spark.createDataFrame([("A", MAY, body)], PAYLOAD))
     kept = ingest.stored_table(spark, str(tmp_path), "balance_sheet")
     assert sorted(r.totalAssets for r in kept.collect()) == [2, 3, 4] and "cik" not in kept.columns
+
+
+def write_files(root, table, files: dict) -> None:
+    for place, records in files.items():
+        (root / table / place).mkdir(parents=True, exist_ok=True)
+        (root / table / place / "data.json").write_text(records if isinstance(records, str) else json.dumps(records))
+
+
+def test_snapshot_files(spark, tmp_path):
+    files, warehouse = tmp_path / "files", str(tmp_path / "stored")
+    big = 2 ** 60 + 1
+    write_files(files, "symbol_list", {"load=2025-05-05": [{"symbol": "OLD"}],
+                                       "load=2025-06-05": [{"symbol": "A ", "name": ""}, {"symbol": "é", "name": None}]})
+    write_files(files, "stock_screener", {
+        "load=2025-05-05/market=NYSE": [{"symbol": "A", "marketCap": big, "exchange": " New York "}] * 2,
+        "load=2025-05-05/market=NSE": [{"symbol": "B"}], "load=2025-05-05/market=LSE": "not read"})
+    write_files(files, "sector_pe", {"load=2025-06-05/market=NSE": [{"date": "2025-06-01", "sector": " ", "pe": 1.5}]})
+    found = ingest.load_snapshots(spark, str(files), warehouse)
+    assert sorted(map(tuple, found["symbol_list"].select("symbol", "name", "date_added").collect())) == [
+        ("A ", "", JUNE), ("é", None, JUNE)]
+    assert [tuple(r) for r in found["sector_pe"].collect()] == [(dt.date(2025, 6, 1), " ", None, 1.5, JUNE)]
+    read = lambda: sorted(map(tuple, ingest.load_snapshots(spark, str(files), warehouse)["stock_screener"]
+                              .select("symbol", "marketCap", "exchange", "date_added").collect()))
+    assert read() == [("A", big, " New York ", MAY)] * 2 + [("B", None, None, MAY)]
+    write_files(files, "stock_screener", {"load=2025-05-05/market=NYSE": [{"symbol": "C"}], "load=2025-05-05/market=NSE": []})
+    assert read() == [("C", None, None, MAY)]
+    write_files(files, "stock_screener", {"load=2025-05-05/market=NSE": "[{"})
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read()

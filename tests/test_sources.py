@@ -78,28 +78,6 @@ def test_statement_payload_blanks_and_vendor_fields(spark):
     assert good.where(F.col("date_added") != F.lit(d)).count() == 0
 
 
-def test_json_records_and_exchange_snapshots(spark, tmp_path):
-    import json
-
-    from pyspark.sql import types as T
-
-    from stockwright.sources.files import read_exchange_snapshots, read_json_records, stamp_load
-    master = tmp_path / "symbols.json"
-    # Made-up records for the test.
-    master.write_text(json.dumps([{"symbol": "AAA", "price": 1.5}, {"symbol": "BBB.NS", "price": None}]))
-    schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("price", T.DoubleType())])
-    rows = read_json_records(spark, str(master), schema)
-    assert sorted(r.symbol for r in rows.collect()) == ["AAA", "BBB.NS"]
-    stamped = stamp_load(rows, dt.date(2026, 1, 5))
-    assert {r.date_added for r in stamped.collect()} == {dt.date(2026, 1, 5)}
-    for ex, sym in (("NYSE", "AAA"), ("NSE", "BBB.NS")):
-        d = tmp_path / "screener" / f"exchange={ex}"
-        d.mkdir(parents=True)
-        (d / "part.json").write_text(json.dumps([{"symbol": sym, "price": 2.0}]))
-    snaps = read_exchange_snapshots(spark, str(tmp_path), "screener", schema, ["nse"])
-    assert [(r.symbol, r.exchange) for r in snaps.collect()] == [("BBB.NS", "NSE")]
-
-
 def test_publish_snapshot_replaces_only_its_date(spark, tmp_path):
     from stockwright.sources.store import publish_snapshot
     path = str(tmp_path / "report")
