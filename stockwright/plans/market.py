@@ -6,12 +6,13 @@ the Parquet scan, since nothing is materialised eagerly) and builds each
 derived frame at most once per instance, so a report that needs the
 decision view, the labels and the scores shares one plan for the common
 parts and Spark reuses the common exchanges. For a stored monthly rebuild,
-see ``plans.refresh`` which writes each stage and reads it back.
+see ``plans.refresh``, whose stages read what the earlier ones have stored.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from stockwright.operators import prices as P
 from stockwright.operators import ratios as R
 from stockwright.operators import valuation as V
 from stockwright.session import checkpoint_dir
+from stockwright.sources import store
 from stockwright.sources.seeds import reference_rates
 from stockwright.sources.tables import read_table
 
@@ -37,10 +39,12 @@ class Market:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, settings: Settings | None = None,
-                 tables: dict[str, DataFrame] | None = None, materialize: bool = True, **overrides):
+                 tables: dict[str, DataFrame] | None = None, materialize: bool = True,
+                 folder: str | None = None, **overrides):
         self.spark = spark
         self.root = root
         self.materialize = materialize
+        self.folder = folder
         s = settings or Settings()
         if overrides:
             from dataclasses import replace
@@ -50,15 +54,23 @@ class Market:
         self.settings = s
         self._tables = dict(tables or {})
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """A frame that several results read, written once to the shared
-        checkpoint folder (a reliable checkpoint, so it survives lost
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A frame that several results read, computed once.
+
+        In a stored run it is written to the run's folder, where a resumed run finds it. Otherwise it goes to
+        the shared checkpoint folder (a reliable checkpoint, so it survives lost
         executors and cuts the lineage that later plans would repeat).
         Only per-symbol or per-symbol-and-year frames are kept this way."""
+        if self.folder:
+            return store.written_once(self.spark, f"{self.folder}/{name}", build)
         if not self.materialize:
-            return df
+            return build()
         checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return build().checkpoint(eager=True)
+
+    def adopt(self, frames: dict[str, DataFrame]) -> None:
+        """Takes frames that are stored already, by attribute, in place of computing them."""
+        self.__dict__.update(frames)
 
     # ------------------------------------------------------------ raw inputs
     def raw(self, name: str) -> DataFrame:
@@ -77,7 +89,7 @@ class Market:
 
     @functools.cached_property
     def scope(self) -> DataFrame:
-        return self.keep(C.exchange_scope(self.raw("symbol_list"), self.settings.exchanges))
+        return self.keep("scope", lambda: C.exchange_scope(self.raw("symbol_list"), self.settings.exchanges))
 
     @functools.cached_property
     def stocks(self) -> DataFrame:
@@ -97,8 +109,10 @@ class Market:
 
     @functools.cached_property
     def valid_prices(self) -> DataFrame:
-        """Valid closes up to as_of of symbols in scope, with their exchange."""
-        return C.valid_prices(self.clean_prices, self.as_of).join(self.scope, "symbol")
+        """Valid closes up to as_of of symbols in scope, with their exchange. A stored run reads the raw
+        prices for them once."""
+        build = lambda: C.valid_prices(self.clean_prices, self.as_of).join(self.scope, "symbol")
+        return self.keep("valid_prices", build) if self.folder else build()
 
     @functools.cached_property
     def valid_prices_all(self) -> DataFrame:
@@ -107,15 +121,15 @@ class Market:
 
     @functools.cached_property
     def income(self) -> DataFrame:
-        return self.keep(C.statements(self.raw("income_statement"), C.INCOME_COLUMNS, self.as_of))
+        return self.keep("income", lambda: C.statements(self.raw("income_statement"), C.INCOME_COLUMNS, self.as_of))
 
     @functools.cached_property
     def balance(self) -> DataFrame:
-        return self.keep(C.statements(self.raw("balance_sheet"), C.BALANCE_COLUMNS, self.as_of))
+        return self.keep("balance", lambda: C.statements(self.raw("balance_sheet"), C.BALANCE_COLUMNS, self.as_of))
 
     @functools.cached_property
     def cash_flow(self) -> DataFrame:
-        return self.keep(C.statements(self.raw("cash_flow_statement"), C.CASH_FLOW_COLUMNS, self.as_of))
+        return self.keep("cash_flow", lambda: C.statements(self.raw("cash_flow_statement"), C.CASH_FLOW_COLUMNS, self.as_of))
 
     @functools.cached_property
     def income_latest(self) -> DataFrame:
@@ -131,7 +145,7 @@ class Market:
 
     @functools.cached_property
     def snapshots(self) -> DataFrame:
-        return self.keep(C.screener_snapshots(self.raw("stock_screener")))
+        return self.keep("snapshots", lambda: C.screener_snapshots(self.raw("stock_screener")))
 
     @functools.cached_property
     def sector_pe(self) -> DataFrame:
@@ -139,7 +153,7 @@ class Market:
 
     @functools.cached_property
     def shares(self) -> DataFrame:
-        return self.keep(C.shares_latest(self.raw("shares_float")))
+        return self.keep("shares", lambda: C.shares_latest(self.raw("shares_float")))
 
     @functools.cached_property
     def ratings(self) -> DataFrame:
@@ -148,7 +162,7 @@ class Market:
     @functools.cached_property
     def key_metrics(self) -> DataFrame:
         """latest_key_metrics: each symbol's latest vendor year up to as_of."""
-        return self.keep(C.latest_vendor_year(self.raw("key_metrics"), R.METRIC_COLUMNS, self.as_of))
+        return self.keep("key_metrics", lambda: C.latest_vendor_year(self.raw("key_metrics"), R.METRIC_COLUMNS, self.as_of))
 
     @functools.cached_property
     def growth_metrics(self) -> DataFrame:
@@ -157,7 +171,7 @@ class Market:
     # ------------------------------------------------------------ growth
     @functools.cached_property
     def eps(self) -> DataFrame:
-        return self.keep(G.eps_summary(self.income, self.scope, self.as_of))
+        return self.keep("eps", lambda: G.eps_summary(self.income, self.scope, self.as_of))
 
     @functools.cached_property
     def ebitda(self) -> DataFrame:
@@ -178,18 +192,22 @@ class Market:
     # ------------------------------------------------------------ prices
     @functools.cached_property
     def averages(self) -> DataFrame:
-        return self.keep(P.price_averages(self.valid_prices, self.as_of))
+        return self.keep("averages", lambda: P.price_averages(self.valid_prices, self.as_of))
 
     def avg_price(self, which: str) -> DataFrame:
         return P.avg_price(self.averages, which)
 
+    avg_price_50d = property(lambda self: self.avg_price("50d"))
+    avg_price_200d = property(lambda self: self.avg_price("200d"))
+    avg_price_5y = property(lambda self: self.avg_price("5y"))
+
     @functools.cached_property
     def cross(self) -> DataFrame:
         return P.golden_death_cross(self.averages)
 
     @functools.cached_property
     def annual_returns(self) -> DataFrame:
-        return self.keep(P.annual_returns(self.valid_prices, self.as_of))
+        return self.keep("annual_returns", lambda: P.annual_returns(self.valid_prices, self.as_of))
 
     @functools.cached_property
     def volatility(self) -> DataFrame:
@@ -202,7 +220,7 @@ class Market:
     # ------------------------------------------------------------ ratios
     @functools.cached_property
     def pepb(self) -> DataFrame:
-        return self.keep(R.pe_pb_ratios(self.eps, self.averages, self.key_metrics))
+        return self.keep("pepb", lambda: R.pe_pb_ratios(self.eps, self.averages, self.key_metrics))
 
     @functools.cached_property
     def price_cashflow(self) -> DataFrame:
@@ -237,7 +255,7 @@ class Market:
 
     @functools.cached_property
     def wacc(self) -> DataFrame:
-        return self.keep(K.wacc(self.structure, self.equity_cost, self.debt_cost))
+        return self.keep("wacc", lambda: K.wacc(self.structure, self.equity_cost, self.debt_cost))
 
     # ------------------------------------------------------------ valuation
     @functools.cached_property
@@ -246,7 +264,7 @@ class Market:
 
     @functools.cached_property
     def dcf(self) -> DataFrame:
-        return self.keep(V.dcf_valuation(self.projection, self.shares))
+        return self.keep("dcf", lambda: V.dcf_valuation(self.projection, self.shares))
 
     @functools.cached_property
     def fair_price(self) -> DataFrame:
@@ -259,7 +277,7 @@ class Market:
     # ------------------------------------------------------------ analysis
     @functools.cached_property
     def view(self) -> DataFrame:
-        return self.keep(A.decision_view(self.snapshots, self.scope, self.pepb, self.ebitda, self.netincome,
+        return self.keep("view", lambda: A.decision_view(self.snapshots, self.scope, self.pepb, self.ebitda, self.netincome,
                                          self.revenue, self.price_cashflow, self.graham, self.caps,
                                          self.sector_pe))
 
@@ -279,11 +297,11 @@ class Market:
 
     @functools.cached_property
     def analysis(self) -> DataFrame:
-        return self.keep(A.company_analysis(self.fundamental, self.value, self.growth))
+        return self.keep("analysis", lambda: A.company_analysis(self.fundamental, self.value, self.growth))
 
     @functools.cached_property
     def score(self) -> DataFrame:
-        return self.keep(A.company_score(self.analysis, self.settings.scores))
+        return self.keep("score", lambda: A.company_score(self.analysis, self.settings.scores))
 
     # ------------------------------------------------------------ holdings
     @functools.cached_property

@@ -35,11 +35,11 @@ RUN_LOG_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Stage:
-    """One refresh step: its name in the run log, the tables it writes
-    (name, builder) and the table whose rows it reports."""
+    """One refresh step: its name in the run log and the tables it writes (name and attribute of ``Market``),
+    of which the last is the one whose rows it reports."""
 
     proc_name: str
-    tables: tuple[tuple[str, Callable[[Market], DataFrame]], ...]
+    tables: tuple[tuple[str, str], ...]
 
     @property
     def counted(self) -> str:
@@ -47,30 +47,27 @@ class Stage:
 
 
 STAGES: tuple[Stage, ...] = (
-    Stage("eps_info", (("eps_summary", lambda m: m.eps),)),
-    Stage("cagr_info", (("ebitda_growth", lambda m: m.ebitda), ("netincome_growth", lambda m: m.netincome),
-                        ("revenue_growth", lambda m: m.revenue), ("fcf_growth", lambda m: m.fcf))),
-    Stage("golden_death_cross_info", (("avg_price_50d", lambda m: m.avg_price("50d")),
-                                      ("avg_price_200d", lambda m: m.avg_price("200d")),
-                                      ("avg_price_5y", lambda m: m.avg_price("5y")),
-                                      ("golden_death_cross", lambda m: m.cross))),
-    Stage("pepb_info", (("pe_pb_ratios", lambda m: m.pepb),)),
-    Stage("price_cash_flow_info", (("price_cashflow_ratios", lambda m: m.price_cashflow),)),
-    Stage("decision_view_info", (("decision_view", lambda m: m.view),)),
-    Stage("fundamental_analysis_info", (("fundamental_labels", lambda m: m.fundamental),)),
-    Stage("value_analysis_info", (("value_labels", lambda m: m.value),)),
-    Stage("capm_wacc", (("annual_returns", lambda m: m.annual_returns),
-                        ("return_volatility", lambda m: m.volatility),
-                        ("expected_return", lambda m: m.expected),
-                        ("cost_of_equity", lambda m: m.equity_cost),
-                        ("cost_of_debt", lambda m: m.debt_cost),
-                        ("capital_structure", lambda m: m.structure),
-                        ("wacc", lambda m: m.wacc))),
-    Stage("growth_analysis_info", (("growth_labels", lambda m: m.growth),)),
-    Stage("dcf_info", (("fcf_projection", lambda m: m.projection), ("dcf_valuation", lambda m: m.dcf))),
-    Stage("company_analysis_score_info", (("company_score", lambda m: m.score),
-                                          ("company_analysis", lambda m: m.analysis))),
+    Stage("eps_info", (("eps_summary", "eps"),)),
+    Stage("cagr_info", (("ebitda_growth", "ebitda"), ("netincome_growth", "netincome"),
+                        ("revenue_growth", "revenue"), ("fcf_growth", "fcf"))),
+    Stage("golden_death_cross_info", (("avg_price_50d", "avg_price_50d"), ("avg_price_200d", "avg_price_200d"),
+                                      ("avg_price_5y", "avg_price_5y"), ("golden_death_cross", "cross"))),
+    Stage("pepb_info", (("pe_pb_ratios", "pepb"),)),
+    Stage("price_cash_flow_info", (("price_cashflow_ratios", "price_cashflow"),)),
+    Stage("decision_view_info", (("decision_view", "view"),)),
+    Stage("fundamental_analysis_info", (("fundamental_labels", "fundamental"),)),
+    Stage("value_analysis_info", (("value_labels", "value"),)),
+    Stage("capm_wacc", (("annual_returns", "annual_returns"), ("return_volatility", "volatility"),
+                        ("expected_return", "expected"), ("cost_of_equity", "equity_cost"),
+                        ("cost_of_debt", "debt_cost"), ("capital_structure", "structure"), ("wacc", "wacc"))),
+    Stage("growth_analysis_info", (("growth_labels", "growth"),)),
+    Stage("dcf_info", (("fcf_projection", "projection"), ("dcf_valuation", "dcf"))),
+    Stage("company_analysis_score_info", (("company_score", "score"), ("company_analysis", "analysis"))),
 )
+# Tables whose frames have no exchange of their own; they get it as their partition.
+WITHOUT_EXCHANGE = frozenset((
+    "price_cashflow_ratios", "fundamental_labels", "value_labels", "return_volatility", "expected_return", "cost_of_equity",
+    "cost_of_debt", "capital_structure", "wacc", "growth_labels", "company_score", "company_analysis"))
 
 DERIVED_TABLES: tuple[str, ...] = tuple(name for s in STAGES for name, _ in s.tables)
 
@@ -103,18 +100,46 @@ def finished(spark: SparkSession, warehouse: str, run_id: str) -> set[tuple[str,
     return {(r.proc_name, r.exchange) for r in log.select("proc_name", "exchange").distinct().collect()}
 
 
+def stored_stage(spark: SparkSession, warehouse: str, stage: Stage, exchanges: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables of a finished stage by attribute, as the stages after it read them."""
+    found = {}
+    for name, attribute in stage.tables:
+        path = store.table_path(warehouse, name)
+        if store.has_data(spark, path):
+            df = spark.read.parquet(path).where(F.col(store.EXCHANGE).isin(list(exchanges)))
+            found[attribute] = df.drop(store.EXCHANGE) if name in WITHOUT_EXCHANGE else df
+    return found
+
+
+def run_market(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[str], as_of, run_id: str,
+               tables: dict[str, DataFrame] | None = None, conformed: bool = False) -> Market:
+    """The frames of a stored run: finished stages and, with ``conformed``, the conformed tables are read back,
+    and what several stages share is written once to the run's folder."""
+    day = as_date(as_of)
+    m = Market(spark, root, as_of=day, exchanges=tuple(exchanges), tables=tables,
+               folder=store.table_path(warehouse, f"run_frames/{run_id}/{day}-{'-'.join(sorted(exchanges))}"))
+    if conformed:
+        m.adopt(conformed_frames(spark, warehouse, day))
+    done = finished(spark, warehouse, run_id)
+    for stage in STAGES:
+        if all((stage.proc_name, e) in done for e in exchanges):
+            m.adopt(stored_stage(spark, warehouse, stage, exchanges))
+    return m
+
+
 def refresh(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[str] = DEFAULT_EXCHANGES,
             as_of=None, run_id: str | None = None, stop_after: int | None = None,
-            tables: dict[str, DataFrame] | None = None) -> str:
+            tables: dict[str, DataFrame] | None = None, conformed: bool = False) -> str:
     """Rebuild the derived tables of ``exchanges`` under ``warehouse``.
 
-    Returns the run id; pass it again to resume a stopped run. With
+    Returns the run id; pass it again to resume a stopped run. Every stage reads
+    the stored tables of those before it, so nothing is computed twice, not by a resumed run either. With
     ``stop_after`` the run stops (raising ``RefreshStopped``) after that
     many stages have been written, which is how a lost run is rehearsed.
     """
     exchanges = tuple(e.strip().upper() for e in exchanges)
     run_id = run_id or uuid.uuid4().hex
-    m = Market(spark, root, as_of=as_date(as_of), exchanges=exchanges, tables=tables)
+    m = run_market(spark, root, warehouse, exchanges, as_of, run_id, tables, conformed)
     done = finished(spark, warehouse, run_id)
     if ("clean_master_data", None) not in done:
         store.replace(m.rates, store.table_path(warehouse, "reference_rates"))
@@ -126,9 +151,10 @@ def refresh(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[
             continue
         if stop_after is not None and written >= stop_after:
             raise RefreshStopped(f"stopped before {stage.proc_name}; resume with run_id={run_id}")
-        for name, build in stage.tables:
-            df = with_exchange(m, build(m)).where(F.col(store.EXCHANGE).isin(pending))
+        for name, attribute in stage.tables:
+            df = with_exchange(m, getattr(m, attribute)).where(F.col(store.EXCHANGE).isin(pending))
             store.refresh_partitions(df, store.table_path(warehouse, name), store.EXCHANGE, pending)
+        m.adopt(stored_stage(spark, warehouse, stage, exchanges))
         counted_path = store.table_path(warehouse, stage.counted)
         per_ex = {}
         if store.has_data(spark, counted_path):
@@ -169,11 +195,11 @@ def reset_derived_layer(spark: SparkSession, root: str, warehouse: str, mode: st
     lazy = Market(spark, root, materialize=False)
     done = []
     for stage in STAGES:
-        for name, build in stage.tables:
+        for name, attribute in stage.tables:
             path = store.table_path(warehouse, name)
             if mode == "truncate" and not store.exists(spark, path):
                 continue
-            schema = with_exchange(lazy, build(lazy)).schema
+            schema = with_exchange(lazy, getattr(lazy, attribute)).schema
             empty = spark.createDataFrame([], schema)
             (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(store.EXCHANGE).parquet(path))
@@ -243,7 +269,9 @@ def load_conformed(spark: SparkSession, root: str, warehouse: str, buckets: int
         write(name, df, parts)
     # Rejects come from the stored clean table, not a second pass over raw prices.
     stored = spark.read.parquet(store.table_path(warehouse, "conformed/clean_prices"))
-    write("price_rejects", stored.where(~F.col("valid")), ("bucket",))
+    rejects = store.table_path(warehouse, "conformed/price_rejects")
+    store.refresh_partitions(stored.where(~F.col("valid")), rejects, "bucket", range(buckets))
+    counts["price_rejects"] = store.read(spark, rejects, stored.schema).count()
     now = dt.datetime.now(dt.timezone.utc)
     log = spark.createDataFrame([(n, now, int(c)) for n, c in counts.items()], LOAD_LOG_SCHEMA)
     store.append(log, store.table_path(warehouse, LOAD_LOG))
@@ -254,22 +282,34 @@ def read_load_log(spark: SparkSession, warehouse: str) -> DataFrame:
     return store.read(spark, store.table_path(warehouse, LOAD_LOG), LOAD_LOG_SCHEMA)
 
 
-def publish_reports(spark: SparkSession, root: str, warehouse: str, as_of=None) -> int:
+def conformed_frames(spark: SparkSession, warehouse: str, as_of) -> dict[str, DataFrame]:
+    """The conformed tables that ``load_conformed`` has stored, by attribute of ``Market``."""
+    read = lambda name: spark.read.parquet(store.table_path(warehouse, f"conformed/{name}"))
+    known = F.col("date").isNull() | (F.col("date") <= F.lit(as_date(as_of)))
+    statements = {a: read(t).where(known).drop("restated", "bucket") for a, t in (
+        ("income", "income_statement"), ("balance", "balance_sheet"), ("cash_flow", "cash_flow_statement"))}
+    return {"clean_prices": read("clean_prices").select("symbol", "date", "close", "valid"), **statements,
+            "snapshots": read("exchange_snapshots"), "sector_pe": read("sector_pe_latest"),
+            "shares": read("shares_latest"), "ratings": read("ratings_latest")}
+
+
+def publish_reports(m: Market, warehouse: str) -> int:
     """Stores the holdings report as a table partitioned by snapshot date,
     replacing only that date's snapshot; returns its row count."""
     from stockwright.operators.reports import holdings_report
-    m = Market(spark, root, as_of=as_date(as_of))
     report = holdings_report(m.holdings, m.analysis, m.score, m.ratings, m.view, m.fair_price, m.as_of)
     path = store.table_path(warehouse, "holdings_report")
     store.publish_snapshot(report, path)
-    return spark.read.parquet(path).where(F.col("snapshot_dt") == F.lit(m.as_of)).count()
+    return m.spark.read.parquet(path).where(F.col("snapshot_dt") == F.lit(m.as_of)).count()
 
 
 def monthly_run(spark: SparkSession, root: str, warehouse: str, exchanges: Sequence[str] = DEFAULT_EXCHANGES,
                 as_of=None, run_id: str | None = None) -> str:
     """The whole monthly run in dependency order: conformed tables, every
-    derived table for all exchanges, then the dated holdings report."""
-    load_conformed(spark, root, warehouse)
-    run_id = refresh(spark, root, warehouse, exchanges, as_of, run_id)
-    publish_reports(spark, root, warehouse, as_of)
+    derived table for all exchanges, then the dated holdings report. Raw
+    prices are read by the first step only; all others read what is stored."""
+    if run_id is None or not finished(spark, warehouse, run_id):
+        load_conformed(spark, root, warehouse)
+    run_id = refresh(spark, root, warehouse, exchanges, as_of, run_id, conformed=True)
+    publish_reports(run_market(spark, root, warehouse, exchanges, as_of, run_id, conformed=True), warehouse)
     return run_id

@@ -9,7 +9,7 @@ rewrites only the buckets its batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,13 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return spark.createDataFrame([], schema)
 
 
+def written_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The dataset at ``path``, which ``build`` gives unless an earlier attempt has finished writing it."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str] = (EXCHANGE,)) -> None:
     """Replace the partitions that ``df`` holds; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
