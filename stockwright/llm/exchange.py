@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +85,10 @@ def _short(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def shared_keys(blocks: DataFrame, shards: int,
-                find: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+                find: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], together: bool = False) -> DataFrame:
     """Which of the keys that ``find`` gives (with the number of their document)
-    are in more than one document: rows of block, shard and keys.
+    are in more than one document: rows of block, shard and keys. With ``together`` the rows of a block
+    stand next to each other, as a stored table has them, and aren't shuffled; a block that is cut in two asks twice.
 
     Keys are compared by 32 bits beside their shard, so a few that are in one
     document only are also returned; ``is_shared`` reads the answer."""
@@ -113,8 +115,14 @@ def shared_keys(blocks: DataFrame, shards: int,
                          "keys": pa.array([k.tobytes() for k in found], pa.binary())}).filter(
                              pa.array([len(k) > 0 for k in found], pa.bool_()))
 
-    return (blocks.groupBy("block").applyInArrow(ask, KEYS)
-            .groupBy("shard").applyInArrow(answer, "shard int, block int, keys binary"))
+    def ask_in_turn(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for block in pc.unique(table["block"]):
+                yield from ask(table.filter(pc.equal(table["block"], block))).to_batches()
+
+    asked = blocks.mapInArrow(ask_in_turn, KEYS) if together else blocks.groupBy("block").applyInArrow(ask, KEYS)
+    return (asked.groupBy("shard").applyInArrow(answer, "shard int, block int, keys binary"))
 
 
 def is_shared(answers: pa.Table, shards: int) -> Callable[[np.ndarray], np.ndarray]:
