@@ -20,6 +20,7 @@ from stockwright.operators import prices as P
 from stockwright.operators import quality as Q
 from stockwright.operators import reports as RP
 from stockwright.operators import valuation as V
+from stockwright.plans import backtest as BT
 from stockwright.plans import refresh as RF
 from stockwright.plans.market import Market
 from stockwright.sources import store
@@ -300,6 +301,11 @@ def strategy_rebalance(spark: SparkSession, root: str, as_of=None, strategy: str
     return PF.strategy_rebalance(scores, m.view, m.holdings, m.avg_price("50d"), n)
 
 
+def strategy_backtest(spark: SparkSession, root: str, as_of=None, n: int = 10) -> DataFrame:
+    """Mean yearly return of the stocks that each strategy would have picked, against the index."""
+    return BT.strategy_backtest(spark, root, as_of, n)
+
+
 # ------------------------------------------------------------ data quality
 
 def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
