@@ -1,9 +1,8 @@
 """Merges of new loads into stored clean tables.
 
-A stored table is partitioned by a hash bucket of the symbol. A merge
-reduces its batch to one row per key, reads only the buckets the batch
-touches (partition pruning), full-outer-joins them with the batch, and
-rewrites just those buckets with dynamic partition overwrite. Every merge
+A load is reduced to one row per key and stored as a change (see
+``sources.changes``), so a merge writes about as much as the load brings and
+reads nothing. What a key's row is follows when the table is read: the one of the latest load. Every merge
 is idempotent: applying a load that is already in the table changes
 nothing.
 """
@@ -12,73 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockwright.operators.conform import INCOME_COLUMNS, PRICE_VALUES, clean_prices, statements
-from stockwright.session import checkpoint_dir
-from stockwright.sources import store
-
-BUCKET = "bucket"
-
-PRICE_TABLE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("close", T.DoubleType()), T.StructField("adjClose", T.DoubleType()),
-    T.StructField("date_added", T.DateType()), T.StructField("valid", T.BooleanType()),
-    T.StructField("first_added", T.DateType()), T.StructField(BUCKET, T.IntegerType()),
-])
+from stockwright.sources.changes import ChangedTable
 
+PRICE_KEYS, STATEMENT_KEYS = ("symbol", "date"), ("symbol", "calendarYear")
 STATEMENT_VALUES = ("revenue", "ebitda", "netIncome", "eps")
-STATEMENT_TABLE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("calendarYear", T.IntegerType()),
-    T.StructField("revenue", T.LongType()), T.StructField("ebitda", T.LongType()),
-    T.StructField("netIncome", T.LongType()), T.StructField("eps", T.DoubleType()),
-    T.StructField("date_added", T.DateType()), T.StructField("versions", T.LongType()),
-    T.StructField(BUCKET, T.IntegerType()),
-])
 
 
-def _touched(batch: DataFrame) -> list[int]:
-    """Buckets a batch touches: at most the bucket count, so a short list."""
-    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+def latest_load(keys: tuple[str, ...]):
+    """Combines rows with ``best`` (a struct that begins with the load date) and ``load_set`` (the loads that held
+    the key): the greatest struct wins and the sets unite."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("load_set"))).alias("load_set"))
 
 
-def clean_price_rows(raw: DataFrame, buckets: int) -> DataFrame:
-    """Clean price rows (latest load wins, as in the clean price table) with
-    the first load that held each key and its bucket."""
+def price_rows(raw: DataFrame) -> DataFrame:
+    """Raw price rows of one or more loads as rows of the price table's state."""
     clean = clean_prices(raw, values=PRICE_VALUES)
-    first = raw.groupBy("symbol", "date").agg(F.min("date_added").alias("first_added"))
-    return (clean.join(first, ["symbol", "date"])
-            .select("symbol", "date", "close", "adjClose", "date_added", "valid", "first_added",
-                    store.symbol_bucket(buckets).alias(BUCKET)))
-
-
-def merge_price_load(spark: SparkSession, path: str, batch_raw: DataFrame, buckets: int) -> list[int]:
-    """Merges one load's raw price rows into the clean table at ``path``.
-
-    For a key in the batch the batch's row wins unless the table already
-    holds a later load of it; ``first_added`` keeps the earliest load.
-    Returns the rewritten buckets.
-    """
-    checkpoint_dir(spark)
-    b = clean_price_rows(batch_raw, buckets)
-    touched = _touched(b)
-    if not touched:
-        return []
-    e = store.read(spark, path, PRICE_TABLE_SCHEMA).where(F.col(BUCKET).isin(touched))
-    j = e.alias("e").join(b.alias("b"), ["symbol", "date", BUCKET], "full")
-    take_b = F.col("b.date_added").isNotNull() & (
-        F.col("e.date_added").isNull() | (F.col("b.date_added") >= F.col("e.date_added")))
-
-    def pick(c):
-        return F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"e.{c}")).alias(c)
-
-    merged = j.select("symbol", "date", pick("close"), pick("adjClose"), pick("date_added"), pick("valid"),
-                      F.least(F.col("e.first_added"), F.col("b.first_added")).alias("first_added"), BUCKET)
-    # The merged buckets are written to a new location first: the stored
-    # files they were read from cannot be overwritten while being read.
-    staged = merged.checkpoint(eager=True)
-    store.write_partitions(staged, path, (BUCKET,))
-    return touched
+    loads = raw.groupBy(*PRICE_KEYS).agg(F.collect_set("date_added").alias("load_set"))
+    return clean.join(loads, list(PRICE_KEYS)).select(
+        *PRICE_KEYS, F.struct("date_added", "close", "adjClose", "valid").alias("best"), "load_set")
+
+
+def price_table(spark: SparkSession, path: str) -> ChangedTable:
+    return ChangedTable(spark, path, latest_load(PRICE_KEYS))
+
+
+def merge_price_load(spark: SparkSession, path: str, batch_raw: DataFrame, name: str) -> None:
+    """Merges the raw price rows of one load, which ``name`` tells from others."""
+    price_table(spark, path).apply(price_rows(batch_raw), name)
+
+
+def merged_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The clean price table, with the first load that held each key."""
+    return price_table(spark, path).read().select(*PRICE_KEYS, "best.close", "best.adjClose", "best.date_added", "best.valid",
+                                                  F.array_min("load_set").alias("first_added"))
 
 
 def price_actions(table: DataFrame, batch_keys: DataFrame, load_date) -> DataFrame:
@@ -92,32 +60,19 @@ def price_actions(table: DataFrame, batch_keys: DataFrame, load_date) -> DataFra
             .select("symbol", "date", "close", "adjClose", "date_added", "valid", action.alias("action")))
 
 
-def statement_rows(raw_load: DataFrame, buckets: int) -> DataFrame:
-    """One load's income statements reduced to one row per (symbol, year)."""
-    s = statements(raw_load, INCOME_COLUMNS)
-    return s.select("symbol", "calendarYear", *STATEMENT_VALUES, "date_added",
-                    store.symbol_bucket(buckets).alias(BUCKET))
-
-
-def merge_statement_load(spark: SparkSession, path: str, raw_load: DataFrame, buckets: int) -> list[int]:
-    """Merges one statement load: a newer load replaces the stored row and
-    adds a version; a load already applied (or older) changes nothing."""
-    checkpoint_dir(spark)
-    b = statement_rows(raw_load, buckets)
-    touched = _touched(b)
-    if not touched:
-        return []
-    e = store.read(spark, path, STATEMENT_TABLE_SCHEMA).where(F.col(BUCKET).isin(touched))
-    j = e.alias("e").join(b.alias("b"), ["symbol", "calendarYear", BUCKET], "full")
-    newer = F.col("b.date_added").isNotNull() & (
-        F.col("e.date_added").isNull() | (F.col("b.date_added") > F.col("e.date_added")))
-
-    def pick(c):
-        return F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"e.{c}")).alias(c)
-
-    versions = (F.coalesce(F.col("e.versions"), F.lit(0)) + F.when(newer, 1).otherwise(0)).cast("bigint")
-    merged = j.select("symbol", "calendarYear", *[pick(c) for c in STATEMENT_VALUES], pick("date_added"),
-                      versions.alias("versions"), BUCKET)
-    staged = merged.checkpoint(eager=True)
-    store.write_partitions(staged, path, (BUCKET,))
-    return touched
+def statement_table(spark: SparkSession, path: str) -> ChangedTable:
+    return ChangedTable(spark, path, latest_load(STATEMENT_KEYS))
+
+
+def merge_statement_load(spark: SparkSession, path: str, raw_load: DataFrame, name: str) -> None:
+    """Merges the income statements of one load, which ``name`` tells from others."""
+    rows = statements(raw_load, INCOME_COLUMNS).select(
+        *STATEMENT_KEYS, F.struct("date_added", *STATEMENT_VALUES).alias("best"), F.array("date_added").alias("load_set"))
+    statement_table(spark, path).apply(rows, name)
+
+
+def merged_statements(spark: SparkSession, path: str) -> DataFrame:
+    """The latest figures of each symbol and year, and how many loads have reported it."""
+    return statement_table(spark, path).read().select(
+        *STATEMENT_KEYS, *[f"best.{c}" for c in STATEMENT_VALUES], "best.date_added",
+        F.size("load_set").cast("bigint").alias("versions"))

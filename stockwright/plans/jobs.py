@@ -436,7 +436,7 @@ def reset_derived_layer(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 # ------------------------------------------------------------ merges
 
-def upsert_price_load(spark: SparkSession, root: str, load_date=None, buckets: int = 16) -> DataFrame:
+def upsert_price_load(spark: SparkSession, root: str, load_date=None) -> DataFrame:
     """Stores the clean price table of every load before ``load_date`` (default:
     the latest load), merges that load into it, and returns the merged table
     with what the merge did to each key (new, updated or kept)."""
@@ -444,14 +444,13 @@ def upsert_price_load(spark: SparkSession, root: str, load_date=None, buckets: i
     raw = market(spark, root).raw("historical_prices")
     d = as_date(load_date) if load_date is not None else raw.agg(F.max("date_added")).first()[0]
     path = f"{work_dir(spark, 'prices')}/clean_prices"
-    store.write_partitions(MG.clean_price_rows(raw.where(F.col("date_added") < F.lit(d)), buckets),
-                           path, (MG.BUCKET,))
+    MG.price_table(spark, path).rebase(MG.price_rows(raw.where(F.col("date_added") < F.lit(d))))
     batch = raw.where(F.col("date_added") == F.lit(d))
-    MG.merge_price_load(spark, path, batch, buckets)
-    return MG.price_actions(spark.read.parquet(path), batch, d)
+    MG.merge_price_load(spark, path, batch, str(d))
+    return MG.price_actions(MG.merged_prices(spark, path), batch, d)
 
 
-def upsert_statements(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+def upsert_statements(spark: SparkSession, root: str) -> DataFrame:
     """Applies the income-statement loads one at a time, oldest first, as
     merges by symbol and year, and returns the merged table."""
     from stockwright.operators import merge as MG
@@ -460,9 +459,8 @@ def upsert_statements(spark: SparkSession, root: str, buckets: int = 16) -> Data
     loads = sorted(r[0] for r in raw.select("date_added").distinct().collect())
     path = f"{work_dir(spark, 'statements')}/income_statement"
     for d in loads:
-        MG.merge_statement_load(spark, path, raw.where(F.col("date_added") == F.lit(d)), buckets)
-    return spark.read.parquet(path).select("symbol", "calendarYear", *MG.STATEMENT_VALUES, "date_added",
-                                           "versions")
+        MG.merge_statement_load(spark, path, raw.where(F.col("date_added") == F.lit(d)), str(d))
+    return MG.merged_statements(spark, path)
 
 
 # ------------------------------------------------------------ streams

@@ -30,6 +30,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def _summary(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``; 0 when it doesn't exist."""
+    return _summary(spark, path).getLength() if exists(spark, path) else 0
+
+
+def count_folders(spark: SparkSession, path: str) -> int:
+    """How many folders ``path`` holds."""
+    return _summary(spark, path).getDirectoryCount() - 1 if exists(spark, path) else 0
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The Parquet data files under ``path``; none when it doesn't exist."""
     if not exists(spark, path):

@@ -2,19 +2,13 @@
 close, kept current as loads arrive, restartable after a stop.
 
 Raw loads land in a folder partitioned by load date; a file stream reads
-it. Each micro-batch goes through ``foreachBatch``:
-
-1. the batch is reduced to one row per (symbol, date): its best row (by
-   load date, then a non-NULL close, then the greatest values, the same
-   order as the batch conformer), its copies and the set of its loads;
-2. the stored clean state of the symbol buckets the batch touches is read
-   (one row per key, not the raw copies), merged key by key (the better row
-   wins, copies add up, load sets unite) and those buckets are replaced;
-3. each touched symbol's latest valid close is rebuilt from the merged rows.
-
-Every stored key records the last batch applied to it. A batch replayed
-after a restart skips the keys that already hold it, so nothing is counted
-twice. Late rows (older days in a later load) and revisions simply merge, so
+it. Each micro-batch is reduced to one row per (symbol, date): its best row (by
+load date, then a non-NULL close, then the greatest values, the same
+order as the batch conformer), its copies and the set of its loads. These rows
+are stored as a change of the clean table (see ``sources.changes``), so a batch writes about its own size.
+
+A change bears the number of its batch. A batch replayed after a restart replaces its own change, so nothing is
+counted twice. Late rows (older days in a later load) and revisions simply combine with the others, so
 nothing is dropped. The stream's checkpoint records which files each batch
 read, so a restart resumes with the first unfinished batch.
 """
@@ -28,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockwright.operators.conform import valid_close
 from stockwright.session import checkpoint_dir
 from stockwright.sources import store
+from stockwright.sources.changes import ChangedTable
 
-BUCKET = "bucket"
 CLEAN_COLUMNS = ("symbol", "date", "close", "adjClose", "date_added", "valid", "copies", "loads")
 LATEST_COLUMNS = ("symbol", "date", "close", "date_added")
 # Values after the preference keys, in the conformer's order.
@@ -61,67 +55,37 @@ def land_loads(raw: DataFrame, landing: str) -> None:
     raw.write.mode("append").partitionBy("date_added").parquet(landing)
 
 
+def combined(rows: DataFrame) -> DataFrame:
+    """One row per symbol and day: the better row wins, copies add up, load sets unite."""
+    return rows.groupBy("symbol", "date").agg(
+        F.max("best").alias("best"), F.sum("copies").cast("bigint").alias("copies"),
+        F.array_distinct(F.flatten(F.collect_list("load_set"))).alias("load_set"))
+
+
+def state_table(spark: SparkSession, store_dir: str) -> ChangedTable:
+    return ChangedTable(spark, f"{store_dir.rstrip('/')}/clean_prices", combined)
+
+
 class PriceStreamSink:
     """The ``foreachBatch`` function of the price stream.
 
     ``stop_after`` makes a run raise ``StreamStopped`` after that many
-    batches have been fully applied, in the middle of the next one (after
-    its clean rows are stored, before the latest closes are): the hardest
-    point to restart from.
+    batches have been fully applied, when the rows of the next one are stored but the stream doesn't know yet: the
+    hardest point to restart from.
     """
 
-    def __init__(self, store_dir: str, buckets: int = 16, stop_after: int | None = None):
+    def __init__(self, store_dir: str, stop_after: int | None = None):
         self.store_dir = store_dir.rstrip("/")
-        self.buckets = buckets
         self.stop_after = stop_after
         self.applied = 0
 
-    @property
-    def state_path(self) -> str:
-        return f"{self.store_dir}/clean_prices"
-
-    @property
-    def latest_path(self) -> str:
-        return f"{self.store_dir}/latest_close"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = (batch.groupBy("symbol", "date")
                .agg(F.max(best_row()).alias("best"), F.count(F.lit(1)).cast("bigint").alias("copies"),
-                    F.collect_set("date_added").alias("load_set"))
-               .withColumn(BUCKET, store.symbol_bucket(self.buckets)))
-        new = new.checkpoint(eager=True)
-        # At most the bucket count: a short list.
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        old = spark.read.parquet(self.state_path).where(F.col(BUCKET).isin(touched)) \
-            if store.has_data(spark, self.state_path) else None
-        if old is None:
-            merged = new.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-        else:
-            j = old.alias("o").join(new.alias("n"), ["symbol", "date", BUCKET], "full")
-            apply = F.col("n.best").isNotNull() & (
-                F.col("o.last_batch").isNull() | (F.col("o.last_batch") < F.lit(batch_id)))
-            merged = j.select(
-                "symbol", "date",
-                F.when(apply, F.greatest("o.best", "n.best")).otherwise(F.col("o.best")).alias("best"),
-                F.when(apply, F.coalesce("o.copies", F.lit(0)) + F.col("n.copies"))
-                .otherwise(F.col("o.copies")).alias("copies"),
-                F.when(apply, F.array_union(F.coalesce("o.load_set", F.array().cast("array<date>")),
-                                            F.col("n.load_set"))).otherwise(F.col("o.load_set")).alias("load_set"),
-                F.when(apply, F.lit(batch_id).cast("bigint")).otherwise(F.col("o.last_batch")).alias("last_batch"),
-                BUCKET)
-        # Written from a checkpoint: the stored buckets were read to make it.
-        merged = merged.checkpoint(eager=True)
-        store.write_partitions(merged, self.state_path, (BUCKET,))
+                    F.collect_set("date_added").alias("load_set")))
+        state_table(batch.sparkSession, self.store_dir).apply(new, str(batch_id))
         if self.stop_after is not None and self.applied >= self.stop_after:
             raise StreamStopped(f"stopped in batch {batch_id}")
-        clean = flatten(merged).withColumn(BUCKET, store.symbol_bucket(self.buckets))
-        latest = (clean.where(F.col("valid")).groupBy("symbol", BUCKET)
-                  .agg(F.max_by(F.struct("date", "close", "date_added"), "date").alias("_l"))
-                  .select("symbol", "_l.date", "_l.close", "_l.date_added", BUCKET))
-        store.write_partitions(latest, self.latest_path, (BUCKET,))
         self.applied += 1
 
 
@@ -130,10 +94,10 @@ def start_price_stream(spark: SparkSession, landing: str, schema, sink: PriceStr
     """Starts the stream over the landing folder; it processes what is
     there (``availableNow``) in batches of ``files_per_batch`` files.
 
-    Stored keys record the batch last applied to them, and a new checkpoint
+    Stored changes bear the numbers of their batches, and a new checkpoint
     counts batches from 0 again. So a store that holds rows can't be continued
-    with a new checkpoint: its revisions would be taken for replays."""
-    if store.has_data(spark, sink.state_path) and not store.exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+    with a new checkpoint: its batches would replace earlier ones."""
+    if store.has_data(spark, f"{sink.store_dir}/clean_prices") and not store.exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
         raise ValueError(f"{sink.store_dir} was filled with another checkpoint than {checkpoint}; "
                          "resume with that one, or start with an empty store")
     src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -160,8 +124,11 @@ def run_price_stream(spark: SparkSession, landing: str, schema, store_dir: str,
 
 
 def clean_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return flatten(spark.read.parquet(f"{store_dir.rstrip('/')}/clean_prices")).select(*CLEAN_COLUMNS)
+    return flatten(state_table(spark, store_dir).read()).select(*CLEAN_COLUMNS)
 
 
 def latest_close_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/latest_close").select(*LATEST_COLUMNS)
+    """Each symbol's latest valid close, as of the last batch applied."""
+    last = F.max(F.struct("date", "close", "date_added")).alias("l")
+    return (clean_table(spark, store_dir).where("valid").groupBy("symbol").agg(last)
+            .select("symbol", "l.date", "l.close", "l.date_added").select(*LATEST_COLUMNS))

@@ -113,11 +113,11 @@ def test_price_merge_is_idempotent(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/historical_prices.parquet")
     d = raw.agg(F.max("date_added")).first()[0]
     path = f"{work_dir(spark, 'merge-test')}/clean"
-    MG.merge_price_load(spark, path, raw.where(F.col("date_added") < d), 4)
-    MG.merge_price_load(spark, path, raw.where(F.col("date_added") == d), 4)
-    once = sorted(map(tuple, spark.read.parquet(path).drop("bucket").collect()))
-    MG.merge_price_load(spark, path, raw.where(F.col("date_added") == d), 4)
-    twice = sorted(map(tuple, spark.read.parquet(path).drop("bucket").collect()))
+    MG.merge_price_load(spark, path, raw.where(F.col("date_added") < d), "earlier")
+    MG.merge_price_load(spark, path, raw.where(F.col("date_added") == d), str(d))
+    once = sorted(map(tuple, MG.merged_prices(spark, path).collect()))
+    MG.merge_price_load(spark, path, raw.where(F.col("date_added") == d), str(d))
+    twice = sorted(map(tuple, MG.merged_prices(spark, path).collect()))
     assert once == twice
 
 
