@@ -186,3 +186,23 @@ def holdings_attribution(lots: DataFrame, returns: DataFrame, index_symbol: str)
         "exchange", "year", "symbol", weight.alias("weight"), "rate_of_return",
         (weight * F.col("rate_of_return")).alias("contribution"),
         (weight * (F.col("rate_of_return") - F.col("_index"))).alias("excess_contribution"))
+
+
+SIGNALS = ("fundamental_signal", "growth_signal", "main_param_signal")
+
+
+def signal_changes(before: DataFrame, after: DataFrame, lots: DataFrame) -> DataFrame:
+    """Company scores of two dates side by side, one row per stock scored at either: 'new', 'gone', 'changed' if a
+    signal differs, else 'same'; and whether the stock is held."""
+    sides = [df.select("symbol", F.lit(True).alias(f"in_{when}"), *[F.col(c).alias(f"{c}_{when}") for c in (*SIGNALS, "total_score")])
+             for df, when in ((before, "before"), (after, "after"))]
+    held = active_positions(lots).select("symbol", F.lit(True).alias("held"))
+    differs = F.lit(False)
+    for c in SIGNALS:
+        differs = differs | ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    change = (F.when(F.col("in_before").isNull(), "new").when(F.col("in_after").isNull(), "gone")
+              .when(differs, "changed").otherwise("same"))
+    return sides[0].join(sides[1], "symbol", "full").join(held, "symbol", "left").select(
+        "symbol", change.alias("change"), F.coalesce("held", F.lit(False)).alias("held"),
+        *[f"{c}_{when}" for c in (*SIGNALS, "total_score") for when in ("before", "after")],
+        (F.col("total_score_after") - F.col("total_score_before")).alias("score_change"))

@@ -22,7 +22,7 @@ from stockwright.operators import reports as RP
 from stockwright.operators import valuation as V
 from stockwright.plans import backtest as BT
 from stockwright.plans import refresh as RF
-from stockwright.plans.market import Market
+from stockwright.plans.market import Market, market_after_load
 from stockwright.sources import store
 from stockwright.session import checkpoint_dir, work_dir
 
@@ -301,6 +301,17 @@ def strategy_rebalance(spark: SparkSession, root: str, as_of=None, strategy: str
     return PF.strategy_rebalance(scores, m.view, m.holdings, m.avg_price("50d"), n)
 
 
+def signal_changes(spark: SparkSession, root: str, before=None, after=None) -> DataFrame:
+    """How each stock's scores and signals after one load differ from those after an earlier one; by default
+    the two latest loads of prices."""
+    m = market(spark, root)
+    if before is None or after is None:
+        # One date per monthly load: a short list.
+        loads = sorted(r[0] for r in m.raw("historical_prices").select("date_added").distinct().collect())
+        before, after = before or loads[-2], after or loads[-1]
+    return PF.signal_changes(market_after_load(spark, root, before).score, market_after_load(spark, root, after).score, m.holdings)
+
+
 def strategy_backtest(spark: SparkSession, root: str, as_of=None, n: int = 10) -> DataFrame:
     """Mean yearly return of the stocks that each strategy would have picked, against the index."""
     return BT.strategy_backtest(spark, root, as_of, n)
@@ -325,6 +336,12 @@ def currency_mismatch_report(spark: SparkSession, root: str, as_of=None) -> Data
     return Q.currency_mismatch_report(m.raw("income_statement"), m.raw("symbol_list"), m.as_of)
 
 
+def statement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Figures in the annual statements that don't add up."""
+    m = market(spark, root)
+    return Q.statement_reconciliation(m.raw("income_statement"), m.raw("balance_sheet"), m.raw("cash_flow_statement"))
+
+
 def price_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of trading days that a symbol's price history lacks."""
     m = market(spark, root)

@@ -28,7 +28,7 @@ from stockwright.operators import valuation as V
 from stockwright.session import checkpoint_dir
 from stockwright.sources import store
 from stockwright.sources.seeds import reference_rates
-from stockwright.sources.tables import read_table
+from stockwright.sources.tables import RAW_TABLES, read_table
 
 
 class Market:
@@ -308,3 +308,12 @@ class Market:
     def holdings(self) -> DataFrame:
         from stockwright.operators.portfolio import holding_lots
         return holding_lots(self.raw("portfolio_stocks"))
+
+
+def market_after_load(spark: SparkSession, root: str, day) -> Market:
+    """The market as it stood after the load of ``day``: rows that arrived later are left out of every appended
+    table. The symbol list is replaced by each load, so it is taken as it is."""
+    now = Market(spark, root)
+    appended = [t for t in RAW_TABLES if t not in ("symbol_list", "portfolio_stocks")]
+    return Market(spark, root, as_of=day, tables={
+        t: now.raw(t).where(F.col("date_added") <= F.lit(as_date(day))) for t in appended})

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from frames import diff_rows, spark_rows
 from stockwright.functions import int_year
-from stockwright.operators.quality import price_gaps
+from stockwright.operators.portfolio import holding_lots, signal_changes
+from stockwright.operators.quality import price_gaps, statement_reconciliation
 from stockwright.operators.valuation import valuation_history
 from stockwright.plans import backtest as B
-from stockwright.plans.market import Market
+from stockwright.plans import jobs
+from stockwright.plans.market import Market, market_after_load
 
 DAY = dt.date
 
@@ -69,3 +71,38 @@ def test_gaps_follow_the_exchange_calendar(spark):
     clean = spark.createDataFrame([(s, DAY(2024, 1, d), ok) for s, d, ok in rows], "symbol string, date date, valid boolean")
     listed = spark.createDataFrame([("A", " nyse"), ("B", "NYSE"), ("C", "NSE"), ("X", " ")], "symbol string, exchangeShortName string")
     assert [tuple(r) for r in price_gaps(clean, listed).collect()] == [("A", "NYSE", DAY(2024, 1, 3), DAY(2024, 1, 5), 2, 1)]
+
+
+def test_signals_after_a_load_ignore_later_rows(spark, sf001):
+    first, last = DAY(2025, 12, 5), DAY(2026, 6, 5)
+    rows = jobs.signal_changes(spark, sf001, first, last).collect()
+    scored = {r.symbol: r for r in market_after_load(spark, sf001, last).score.collect()}
+    assert {r.symbol for r in rows if r.change != "gone"} == set(scored) and len({r.symbol for r in rows}) == len(rows)
+    assert all(r.total_score_after == scored[r.symbol].total_score for r in rows if r.change != "gone")
+    assert not market_after_load(spark, sf001, last).raw("income_statement").where(F.col("date_added") > F.lit(last)).count()
+
+
+def test_kinds_of_signal_changes(spark):
+    score = "symbol string, fundamental_signal string, growth_signal string, main_param_signal string, total_score int"
+    before = spark.createDataFrame([("A", "pass", "pass", "pass", 9), ("B", "pass", "fail", "pass", 5), ("C", "pass", "pass", "pass", 4)], score)
+    after = spark.createDataFrame([("A", "pass", "pass", "pass", 7), ("B", "pass", "pass", "pass", 5), ("D", "fail", "fail", "fail", None)], score)
+    lots = holding_lots(spark.createDataFrame([("a", " B", "NYSE", 1, 1.0, 2.0), ("b", "B ", "NYSE", 1, 1.0, 2.0), ("c", "A", "NYSE", 1, 1.0, 0.0)],
+                                              "stock string, symbol string, exchange string, quantity bigint, investment_price double, latest_price double"))
+    got = {r.symbol: (r.change, r.held, r.score_change) for r in signal_changes(before, after, lots).collect()}
+    assert got == {"A": ("same", False, -2), "B": ("changed", True, 0), "C": ("gone", False, None), "D": ("new", False, None)}
+
+
+def test_statements_that_do_not_add_up(spark):
+    day, stamp = DAY(2025, 1, 5), "date_added date, acceptedDate timestamp, symbol string, calendarYear string, date date, reportedCurrency string, "
+    def table(columns, rows):
+        amounts = [f"{c} {'double' if c == 'eps' else 'bigint'}" for c in columns.split()]
+        return spark.createDataFrame([(day, None, s, "2024", None, None, *v) for s, *v in rows], stamp + ", ".join(amounts))
+    income = table("revenue costOfRevenue grossProfit netIncome depreciationAndAmortization ebitda interestExpense incomeBeforeTax "
+                   "incomeTaxExpense eps weightedAverageShsOut", [("A", 10, 4, 7, 3, None, *[None] * 6), ("B", 10, 4, 6, 3, 1, *[None] * 6)])
+    balance = table("cashAndCashEquivalents totalCurrentAssets totalAssets totalLiabilities totalDebt netDebt totalStockholdersEquity",
+                    [("A", 1, 1, 9, 5, 3, 2, 4)])
+    cash = table("netIncome depreciationAndAmortization operatingCashFlow capitalExpenditure freeCashFlow dividendsPaid",
+                 [("A", 2, 5, 8, -3, 5, 0), ("B", 3, 1, 8, -3, 11, 0)])
+    got = sorted(map(tuple, statement_reconciliation(income, balance, cash).collect()))
+    assert got == [("A", 2024, "gross_profit", 6, 7, 1), ("A", 2024, "net_income", 3, 2, -1),
+                   ("B", 2024, "free_cash_flow", 5, 11, 6), ("B", 2024, "missing_balance_sheet", None, None, None)]
