@@ -173,20 +173,24 @@ def max_drawdown(valid: DataFrame, as_of=None, years: int = 5) -> DataFrame:
                       F.col("_b.peak").alias("peak_date"), F.col("_b.trough").alias("trough_date"))
 
 
-def market_beta(daily: DataFrame, stocks: DataFrame, as_of=None, index_symbol: str = DEFAULT_INDEX_SYMBOL,
+def market_beta(valid: DataFrame, as_of=None, index_symbol: str = DEFAULT_INDEX_SYMBOL,
                 years: int = 5, min_days: int = 60) -> DataFrame:
-    """Beta of each stock's daily returns against the index's on equal days.
+    """Beta of each symbol's daily returns against the index's on equal days.
 
     The index side holds one row per day of the window (at most 366 per
-    year), a fixed bound, so it is broadcast; the stock side streams.
-    ``stocks`` limits the result to listed stocks (symbol column).
+    year), a fixed bound, so it is broadcast; the other side streams.
+    ``valid`` is (symbol, date, close) of valid closes. Of the closes before the window only each symbol's last is
+    kept, from which its first return is counted.
     """
     d = as_date(as_of)
-    win = daily.where((F.col("date") > F.lit(years_before(d, years))) & (F.col("date") <= F.lit(d)))
+    start = F.lit(years_before(d, years))
+    last = (valid.where(F.col("date") <= start).groupBy("symbol").agg(F.max(F.struct("date", "close")).alias("p"))
+            .select("symbol", "p.date", "p.close"))
+    span = valid.where((F.col("date") > start) & (F.col("date") <= F.lit(d))).select("symbol", "date", "close")
+    win = daily_returns(span.unionByName(last)).where(F.col("date") > start)
     idx = F.broadcast(win.where(F.col("symbol") == index_symbol)
                       .select("date", F.col("daily_return").alias("_m")))
-    stk = win.where(F.col("symbol") != index_symbol).join(stocks.select("symbol"), "symbol", "left_semi")
-    pairs = stk.select("symbol", "date", F.col("daily_return").alias("_r")).join(idx, "date")
+    pairs = win.where(F.col("symbol") != index_symbol).select("symbol", "date", F.col("daily_return").alias("_r")).join(idx, "date")
     out = pairs.groupBy("symbol").agg(
         F.covar_pop("_r", "_m").alias("_cov"), F.var_pop("_m").alias("_var"),
         F.count(F.lit(1)).cast("bigint").alias("n_days"))

@@ -172,9 +172,7 @@ def max_drawdown(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def market_beta(spark: SparkSession, root: str, as_of=None, index_symbol: str | None = None) -> DataFrame:
     m = market(spark, root, as_of=as_date(as_of))
-    idx = index_symbol or m.settings.index_symbol
-    listed = m.symbols.select("symbol")
-    return P.market_beta(m.daily_returns, listed, m.as_of, idx)
+    return P.market_beta(m.valid_prices_all, m.as_of, index_symbol or m.settings.index_symbol)
 
 
 # ------------------------------------------------------------ ratios and capital
@@ -286,12 +284,18 @@ def holdings_valuation(spark: SparkSession, root: str) -> DataFrame:
     return PF.holdings_valuation(market(spark, root).holdings)
 
 
+def _held_prices(m: Market, index_symbol: str) -> DataFrame:
+    """Valid closes of the held symbols and the index; all others are left out before repeated loads are reduced."""
+    wanted = PF.active_positions(m.holdings).select("symbol").unionByName(
+        m.spark.range(1).select(F.lit(index_symbol).alias("symbol"))).distinct()
+    return C.valid_prices(C.clean_prices(m.raw("historical_prices").join(wanted, "symbol", "left_semi")), m.as_of)
+
+
 def portfolio_vs_benchmark(spark: SparkSession, root: str, as_of=None,
                            index_symbol: str | None = None) -> DataFrame:
     m = market(spark, root, as_of=as_date(as_of))
-    valid = C.valid_prices(m.clean_prices, m.as_of)
-    returns = P.annual_returns(valid, m.as_of)
-    return PF.portfolio_vs_benchmark(m.holdings, returns, index_symbol or m.settings.index_symbol)
+    index = index_symbol or m.settings.index_symbol
+    return PF.portfolio_vs_benchmark(m.holdings, P.annual_returns(_held_prices(m, index), m.as_of), index)
 
 
 def strategy_rebalance(spark: SparkSession, root: str, as_of=None, strategy: str = "fundamental",
@@ -565,8 +569,8 @@ def momentum_signal(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def holdings_attribution(spark: SparkSession, root: str, as_of=None, index_symbol: str | None = None) -> DataFrame:
     """Each active holding's share of the portfolio's annual and excess return."""
     m = market(spark, root, as_of=as_date(as_of))
-    returns = P.annual_returns(C.valid_prices(m.clean_prices, m.as_of), m.as_of)
-    return PF.holdings_attribution(m.holdings, returns, index_symbol or m.settings.index_symbol)
+    index = index_symbol or m.settings.index_symbol
+    return PF.holdings_attribution(m.holdings, P.annual_returns(_held_prices(m, index), m.as_of), index)
 
 
 def piotroski_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -608,8 +612,8 @@ def portfolio_risk(spark: SparkSession, root: str, as_of=None, index_symbol: str
     """Per exchange, daily risk of the active holdings against the index:
     volatility, beta, correlation, tracking error and information ratio."""
     m = market(spark, root, as_of=as_date(as_of))
-    return PF.portfolio_risk(m.holdings, C.valid_prices(m.clean_prices, m.as_of),
-                             index_symbol or m.settings.index_symbol, m.as_of, years)
+    index = index_symbol or m.settings.index_symbol
+    return PF.portfolio_risk(m.holdings, _held_prices(m, index), index, m.as_of, years)
 
 
 def magic_formula(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -640,4 +644,4 @@ def liquidity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per symbol, traded value, zero-volume days and Amihud illiquidity over
     the year up to the as-of date."""
     m = market(spark, root, as_of=as_date(as_of))
-    return P.liquidity(C.clean_prices(m.raw("historical_prices"), C.PRICE_VALUES), m.scope, m.as_of)
+    return P.liquidity(C.clean_prices(m.raw("historical_prices"), ("volume",)), m.scope, m.as_of)

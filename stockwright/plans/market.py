@@ -110,8 +110,14 @@ class Market:
     @functools.cached_property
     def valid_prices(self) -> DataFrame:
         """Valid closes up to as_of of symbols in scope, with their exchange. A stored run reads the raw
-        prices for them once."""
-        build = lambda: C.valid_prices(self.clean_prices, self.as_of).join(self.scope, "symbol")
+        prices for them once, and only those of its exchanges."""
+        def build() -> DataFrame:
+            clean = self.__dict__.get("clean_prices")
+            if clean is None:
+                raw = self.raw("historical_prices").join(self.scope.select("symbol"), "symbol", "left_semi")
+                clean = C.clean_prices(raw)
+            return C.valid_prices(clean, self.as_of).join(self.scope, "symbol")
+
         return self.keep("valid_prices", build) if self.folder else build()
 
     @functools.cached_property
