@@ -138,3 +138,40 @@ def magic_formula(income: DataFrame, balance: DataFrame, metrics: DataFrame, sna
     combined = F.col("earnings_yield_rank") + F.col("roic_rank")
     return ranked.select("*", combined.alias("combined_rank"),
                          F.rank().over(by_ex.orderBy(combined)).alias("magic_rank"))
+
+
+# Weights of Altman's five ratios, and the scores that part distress, grey zone and safety.
+Z_WEIGHTS = (1.2, 1.4, 3.3, 0.6, 1.0)
+Z_DISTRESS, Z_SAFE = 1.81, 2.99
+
+
+def altman_z_score(income: DataFrame, balance: DataFrame, detail: DataFrame, valid: DataFrame,
+                   mismatches: DataFrame) -> DataFrame:
+    """Altman's Z-score of bankruptcy risk per symbol and fiscal year that all three statements cover.
+
+    The ratios are working capital, retained earnings, EBIT, market value (over liabilities) and revenue, each over
+    total assets. The market value takes the last valid close up to the balance sheet's date; it is NULL for
+    ``mismatches`` (symbol, calendarYear), whose figures are in another currency than the price. A missing ratio leaves the
+    score NULL.
+
+    Prices and balance-sheet dates of a symbol go through one window in order of their dates, so each
+    date finds its close without a range join.
+    """
+    dated = balance.where(F.col("date").isNotNull()).select("symbol", "date", "calendarYear", F.lit(None).cast("double").alias("close"))
+    order = Window.partitionBy("symbol").orderBy("date", F.col("calendarYear").isNotNull())
+    closes = (valid.select("symbol", "date", F.lit(None).cast("int").alias("calendarYear"), "close").unionByName(dated)
+              .withColumn("close", F.last("close", True).over(order)).where(F.col("calendarYear").isNotNull())
+              .select(*KEY, "close"))
+    other = mismatches.select(*KEY, F.lit(True).alias("foreign"))
+    df = (income.select(*KEY, "revenue", (F.col("ebitda") - F.col("depreciationAndAmortization")).alias("ebit"),
+                        F.expr("nullif(weightedAverageShsOut, 0)").alias("shares"))
+          .join(balance.drop("date", "date_added"), list(KEY)).join(detail.select(*KEY, "retainedEarnings"), list(KEY))
+          .join(closes, list(KEY), "left").join(other, list(KEY), "left"))
+    value = F.when(F.col("foreign").isNull(), F.col("shares") * F.col("close"))
+    parts = {"x1": safe_div(F.col("totalCurrentAssets") - F.col("totalCurrentLiabilities"), "totalAssets"),
+             "x2": safe_div("retainedEarnings", "totalAssets"), "x3": safe_div("ebit", "totalAssets"),
+             "x4": safe_div(value, "totalLiabilities"), "x5": safe_div("revenue", "totalAssets")}
+    score = sum((w * F.col(x) for w, x in zip(Z_WEIGHTS, parts)), F.lit(0.0))
+    z = F.col("z_score")
+    zone = F.when(z > Z_SAFE, "safe").when(z < Z_DISTRESS, "distress").when(z.isNotNull(), "grey")
+    return (df.select(*KEY, *[c.alias(x) for x, c in parts.items()]).withColumn("z_score", score).withColumn("zone", zone))

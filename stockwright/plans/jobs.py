@@ -616,6 +616,16 @@ def portfolio_risk(spark: SparkSession, root: str, as_of=None, index_symbol: str
     return PF.portfolio_risk(m.holdings, _held_prices(m, index), index, m.as_of, years)
 
 
+def altman_z_score(spark: SparkSession, root: str) -> DataFrame:
+    """Altman's Z-score of bankruptcy risk per stock and fiscal year."""
+    from stockwright.operators import strength as ST
+    m = market(spark, root)
+    balance = C.statements(m.raw("balance_sheet"), (*C.BALANCE_COLUMNS, "totalAssets", "totalCurrentLiabilities"))
+    detail = C.statements(m.raw("balance_sheet_detail"), ("retainedEarnings",))
+    return ST.altman_z_score(C.statements(m.raw("income_statement"), C.INCOME_COLUMNS), balance, detail,
+                             m.valid_prices_all, currency_mismatch_report(spark, root))
+
+
 def magic_formula(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Stocks ranked within each exchange by earnings yield and return on
     capital together (Greenblatt's screen)."""

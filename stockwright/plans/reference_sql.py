@@ -33,7 +33,7 @@ CHECKED_JOBS = (
     "dividend_summary", "sector_relative_valuation", "rating_vs_score", "momentum_signal",
     "holdings_attribution", "piotroski_score", "market_breadth", "risk_adjusted_returns",
     "dividend_growth", "portfolio_risk", "magic_formula", "sector_performance", "price_range_52w",
-    "liquidity", "price_gaps", "statement_reconciliation", "valuation_history",
+    "liquidity", "altman_z_score", "price_gaps", "statement_reconciliation", "valuation_history",
 )
 
 

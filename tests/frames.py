@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("symbol_list", "stock_screener", "sector_pe", "historical_prices", "income_statement",
+RAW_TABLES = ("symbol_list", "stock_screener", "sector_pe", "historical_prices", "income_statement", "balance_sheet_detail",
               "balance_sheet", "cash_flow_statement", "key_metrics", "financial_growth", "shares_float",
               "api_rating", "portfolio_stocks")
 

@@ -9,6 +9,7 @@ from frames import diff_rows, spark_rows
 from stockwright.functions import int_year
 from stockwright.operators.portfolio import holding_lots, signal_changes
 from stockwright.operators.quality import price_gaps, statement_reconciliation
+from stockwright.operators.strength import altman_z_score
 from stockwright.operators.valuation import valuation_history
 from stockwright.plans import backtest as B
 from stockwright.plans import jobs
@@ -106,3 +107,17 @@ def test_statements_that_do_not_add_up(spark):
     got = sorted(map(tuple, statement_reconciliation(income, balance, cash).collect()))
     assert got == [("A", 2024, "gross_profit", 6, 7, 1), ("A", 2024, "net_income", 3, 2, -1),
                    ("B", 2024, "free_cash_flow", 5, 11, 6), ("B", 2024, "missing_balance_sheet", None, None, None)]
+
+
+def test_z_score_takes_the_close_of_its_day(spark):
+    keys = "symbol string, calendarYear int, "
+    income = spark.createDataFrame([("A", 2023, 100, 30, 10, 5), ("B", 2023, 100, 30, 10, 0)],
+                                   keys + "revenue bigint, ebitda bigint, depreciationAndAmortization bigint, weightedAverageShsOut bigint")
+    balance = spark.createDataFrame([(s, 2023, DAY(2023, 12, 31), 100, 40, 20, 50) for s in "AB"],
+                                    keys + "date date, totalAssets bigint, totalCurrentAssets bigint, totalCurrentLiabilities bigint, totalLiabilities bigint")
+    detail = spark.createDataFrame([("A", 2023, 10), ("B", 2023, 10)], keys + "retainedEarnings bigint")
+    prices = spark.createDataFrame([(s, DAY(2023, 12, 29), 20.0) for s in "AB"] + [("A", DAY(2024, 1, 2), 99.0)],
+                                   "symbol string, date date, close double")
+    got = {r.symbol: tuple(r)[2:] for r in altman_z_score(income, balance, detail, prices, income.limit(0)).collect()}
+    assert got["A"] == pytest.approx((.2, .1, .2, 2., 1., .24 + .14 + .66 + 1.2 + 1, "safe"))
+    assert got["B"] == (.2, .1, .2, None, 1., None, None)
