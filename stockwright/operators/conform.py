@@ -266,14 +266,14 @@ SCREENER_COLUMNS = ("companyName", "exchangeShortName", "sector", "industry", "m
                     "price", "isEtf", "isActivelyTrading", "date_added")
 
 
-def screener_snapshots(raw: DataFrame) -> DataFrame:
-    """Latest screener snapshot per symbol, with the number of snapshots.
+def screener_snapshots(raw: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Latest screener snapshot per symbol, with the number of snapshots and the vendor columns named in ``more``.
 
     Within the latest load a non-NULL marketCap is preferred, then the
     greater one. Codes and text are normalised after the pick.
     """
     df = raw.withColumn("symbol", F.trim("symbol"))
-    out = latest_per_key(df, ["symbol"], [c for c in SCREENER_COLUMNS if c != "date_added"],
+    out = latest_per_key(df, ["symbol"], [*[c for c in SCREENER_COLUMNS if c != "date_added"], *more],
                          prefer=[F.col("marketCap").isNotNull(), F.col("marketCap")],
                          loads="snapshot_count")
     return out.select(
@@ -289,6 +289,7 @@ def screener_snapshots(raw: DataFrame) -> DataFrame:
         F.col("isActivelyTrading").cast("boolean").alias("isActivelyTrading"),
         F.col("date_added"),
         F.col("snapshot_count").cast("bigint").alias("snapshot_count"),
+        *more,
     )
 
 

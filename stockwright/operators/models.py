@@ -16,9 +16,13 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import PCA, Imputer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions import finite
+from stockwright.session import checkpoint_dir
+
 # Vendor metrics used as model inputs.
 FEATURES = ("bookValuePerShare", "priceToSalesRatio", "debtToEquity", "currentRatio", "roe", "roic",
             "capexToOperatingCashFlow", "capexToRevenue", "grahamNumber", "rdexpenseGrowth", "inventoryTurnover",
@@ -106,3 +110,37 @@ def pca_classifier(examples: DataFrame, features: Sequence[str] = FEATURES, k: i
         baseline = max(float(row["pos"]), 1.0 - float(row["pos"]))
     return spark.createDataFrame([(k, n_train, n_test, accuracy, baseline)],
                                  "k int, n_train bigint, n_test bigint, accuracy double, baseline double")
+
+
+def outperformance_forecast(examples: DataFrame, metrics: DataFrame, year: int, features: Sequence[str] = FEATURES,
+                            trees: int = 50, depth: int = 5, seed: int = 42) -> DataFrame:
+    """The probability that each symbol's return in ``year`` beats that year's median, from its metrics of the fiscal
+    year before, by a random forest trained on the returns of earlier years only.
+
+    A missing metric goes to the low end of its range, where the trees can tell it from real values, so neither
+    examples nor stocks are dropped. Without training examples the probabilities are NULL.
+    """
+    spark: SparkSession = examples.sparkSession
+    missing = F.lit(-1e300)
+
+    def filled(df: DataFrame, *more: Column) -> DataFrame:
+        return df.select("symbol", *more, *[F.coalesce(finite(F.col(c).cast("double")), missing).alias(c) for c in features])
+
+    current = filled(metrics.where(F.col("calendarYear") == year - 1))
+    # The forest draws its samples by partition and row, so both are fixed before it reads them.
+    two_labels = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": ["0", "1"]}})
+    checkpoint_dir(spark)
+    train = (filled(examples.where(F.col("year") + 1 < year), F.col("year"), two_labels)
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "symbol", "year")
+             .sortWithinPartitions("symbol", "year", *features).checkpoint(eager=True))
+    if train.isEmpty():
+        scored = current.select("symbol", F.lit(None).cast("double").alias("probability"))
+    else:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=list(features), outputCol="features"),
+            RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, maxBins=128,
+                                   featureSubsetStrategy="0.5", seed=seed),
+        ]).fit(train)
+        scored = model.transform(current).select("symbol", vector_to_array("probability")[1].alias("probability"))
+    order = Window.orderBy(F.desc("probability"), "symbol")  # one short row per listed stock
+    return scored.select("symbol", F.lit(year).alias("year"), "probability", F.row_number().over(order).alias("rank"))

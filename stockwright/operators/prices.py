@@ -173,24 +173,30 @@ def max_drawdown(valid: DataFrame, as_of=None, years: int = 5) -> DataFrame:
                       F.col("_b.peak").alias("peak_date"), F.col("_b.trough").alias("trough_date"))
 
 
-def market_beta(valid: DataFrame, as_of=None, index_symbol: str = DEFAULT_INDEX_SYMBOL,
-                years: int = 5, min_days: int = 60) -> DataFrame:
-    """Beta of each symbol's daily returns against the index's on equal days.
-
-    The index side holds one row per day of the window (at most 366 per
-    year), a fixed bound, so it is broadcast; the other side streams.
-    ``valid`` is (symbol, date, close) of valid closes. Of the closes before the window only each symbol's last is
-    kept, from which its first return is counted.
-    """
+def returns_in_window(valid: DataFrame, as_of=None, years: int = 5) -> DataFrame:
+    """Daily returns dated in the ``years`` up to ``as_of``. Of the closes before that only each symbol's last is kept,
+    from which its first return is counted. ``valid`` is (symbol, date, close) of valid closes."""
     d = as_date(as_of)
     start = F.lit(years_before(d, years))
     last = (valid.where(F.col("date") <= start).groupBy("symbol").agg(F.max(F.struct("date", "close")).alias("p"))
             .select("symbol", "p.date", "p.close"))
     span = valid.where((F.col("date") > start) & (F.col("date") <= F.lit(d))).select("symbol", "date", "close")
-    win = daily_returns(span.unionByName(last)).where(F.col("date") > start)
-    idx = F.broadcast(win.where(F.col("symbol") == index_symbol)
+    return daily_returns(span.unionByName(last)).where(F.col("date") > start)
+
+
+def index_pairs(returns: DataFrame, index_symbol: str) -> DataFrame:
+    """(symbol, date, _r, _m): each symbol's daily return and the index's on equal days.
+
+    The index side holds one row per day of the window (at most 366 per
+    year), a fixed bound, so it is broadcast; the other side streams."""
+    idx = F.broadcast(returns.where(F.col("symbol") == index_symbol)
                       .select("date", F.col("daily_return").alias("_m")))
-    pairs = win.where(F.col("symbol") != index_symbol).select("symbol", "date", F.col("daily_return").alias("_r")).join(idx, "date")
+    return (returns.where(F.col("symbol") != index_symbol)
+            .select("symbol", "date", F.col("daily_return").alias("_r")).join(idx, "date"))
+
+
+def betas(pairs: DataFrame, min_days: int = 60) -> DataFrame:
+    """Beta per symbol with at least ``min_days`` pairs."""
     out = pairs.groupBy("symbol").agg(
         F.covar_pop("_r", "_m").alias("_cov"), F.var_pop("_m").alias("_var"),
         F.count(F.lit(1)).cast("bigint").alias("n_days"))
@@ -198,6 +204,12 @@ def market_beta(valid: DataFrame, as_of=None, index_symbol: str = DEFAULT_INDEX_
         "symbol", safe_div("_cov", "_var").alias("beta"), "n_days")
 
 
+def market_beta(valid: DataFrame, as_of=None, index_symbol: str = DEFAULT_INDEX_SYMBOL,
+                years: int = 5, min_days: int = 60) -> DataFrame:
+    """Beta of each symbol's daily returns against the index's on equal days."""
+    return betas(index_pairs(returns_in_window(valid, as_of, years), index_symbol), min_days)
+
+
 def momentum_signal(valid: DataFrame, as_of=None, lookback_months: int = 12, skip_months: int = 1) -> DataFrame:
     """Price momentum per symbol: the percent change from the latest valid
     close on or before as_of minus ``lookback_months`` to the latest on or

@@ -655,3 +655,55 @@ def liquidity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     the year up to the as-of date."""
     m = market(spark, root, as_of=as_date(as_of))
     return P.liquidity(C.clean_prices(m.raw("historical_prices"), ("volume",)), m.scope, m.as_of)
+
+
+# ------------------------------------------------------------ screens, factors and co-movement
+
+def graham_defensive_screen(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Graham's seven tests for the defensive investor, per stock over ten fiscal years."""
+    from stockwright.operators import investors as IV
+    m = market(spark, root, as_of=as_date(as_of))
+    balance = C.statements(m.raw("balance_sheet"), (*C.BALANCE_COLUMNS, "totalCurrentLiabilities"), m.as_of)
+    return IV.graham_defensive_screen(C.exchange_universe(m.raw("symbol_list")), m.income, balance, m.cash_flow, m.caps,
+                                      m.averages, m.pepb)
+
+
+def lynch_growth_value(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """P/E against earnings growth and dividend yield, per analysed stock."""
+    from stockwright.operators import investors as IV
+    m = market(spark, root, as_of=as_date(as_of))
+    dividends = C.screener_snapshots(m.raw("stock_screener"), ("lastAnnualDividend",))
+    return IV.lynch_growth_value(m.view, m.income, dividends, m.as_of)
+
+
+def factor_returns(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Returns of stocks sorted into fifths by ten metrics that were known before each year."""
+    from stockwright.operators import factors as FA
+    m = market(spark, root, as_of=as_date(as_of))
+    return FA.factor_returns(FA.factor_metrics(m.raw("key_metrics"), m.raw("financial_growth")),
+                             FA.first_filings(m.raw("income_statement")), m.annual_returns)
+
+
+def return_peers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The five stocks of its exchange that move most like each stock."""
+    from stockwright.operators import comovement as CM
+    m = market(spark, root, as_of=as_date(as_of))
+    stocks = C.exchange_universe(m.raw("symbol_list"))
+    prices = C.clean_prices(m.raw("historical_prices").join(stocks.select("symbol"), "symbol", "left_semi"))
+    return CM.return_peers(P.returns_in_window(C.valid_prices(prices), m.as_of), stocks, m.holdings)
+
+
+def minimum_risk_weights(spark: SparkSession, root: str, as_of=None, index_symbol: str | None = None) -> DataFrame:
+    """The weights at which each exchange's holdings carry the least risk, next to today's."""
+    from stockwright.operators import comovement as CM
+    m = market(spark, root, as_of=as_date(as_of))
+    index = index_symbol or m.settings.index_symbol
+    return CM.minimum_risk_weights(m.holdings, P.returns_in_window(_held_prices(m, index), m.as_of), index)
+
+
+def outperformance_forecast(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
+    """Per stock, the probability that its return in ``year`` beats the median, learned from earlier years."""
+    from stockwright.operators import models as ML
+    m = market(spark, root)
+    metrics = C.vendor_metrics(m.raw("key_metrics"), m.raw("financial_growth"))
+    return ML.outperformance_forecast(_model_examples(spark, root), metrics, year)

@@ -34,6 +34,7 @@ CHECKED_JOBS = (
     "holdings_attribution", "piotroski_score", "market_breadth", "risk_adjusted_returns",
     "dividend_growth", "portfolio_risk", "magic_formula", "sector_performance", "price_range_52w",
     "liquidity", "altman_z_score", "price_gaps", "statement_reconciliation", "valuation_history",
+    "graham_defensive_screen", "lynch_growth_value", "factor_returns", "return_peers",
 )
 
 
