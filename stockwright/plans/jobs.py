@@ -10,6 +10,8 @@ as-of date and the other parameters; defaults match ``config.Settings``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from stockwright.operators import reports as RP
 from stockwright.operators import valuation as V
 from stockwright.plans import backtest as BT
 from stockwright.plans import refresh as RF
+from stockwright.plans import versions as VS
 from stockwright.plans.market import Market, market_after_load
 from stockwright.sources import store
 from stockwright.session import checkpoint_dir, work_dir
@@ -305,13 +308,17 @@ def strategy_rebalance(spark: SparkSession, root: str, as_of=None, strategy: str
     return PF.strategy_rebalance(scores, m.view, m.holdings, m.avg_price("50d"), n)
 
 
+def _price_loads(m: Market) -> list:
+    """The days of the price loads in order: one a month, a short list."""
+    return sorted(r[0] for r in m.raw("historical_prices").select("date_added").distinct().collect())
+
+
 def signal_changes(spark: SparkSession, root: str, before=None, after=None) -> DataFrame:
     """How each stock's scores and signals after one load differ from those after an earlier one; by default
     the two latest loads of prices."""
     m = market(spark, root)
     if before is None or after is None:
-        # One date per monthly load: a short list.
-        loads = sorted(r[0] for r in m.raw("historical_prices").select("date_added").distinct().collect())
+        loads = _price_loads(m)
         before, after = before or loads[-2], after or loads[-1]
     return PF.signal_changes(market_after_load(spark, root, before).score, market_after_load(spark, root, after).score, m.holdings)
 
@@ -455,6 +462,32 @@ def reset_derived_layer(spark: SparkSession, root: str, as_of=None) -> DataFrame
         "rows_after_truncate", F.lit(log_rows).cast("bigint").alias("run_log_rows"))
 
 
+def publish_refresh(spark: SparkSession, root: str, before=None, after=None, max_lost: float = 5.0) -> DataFrame:
+    """Publishes the refresh after one load of prices (default: the latest) over that after an earlier one, if no derived
+    table has lost more than ``max_lost`` percent of an exchange's stocks. Returns the checks."""
+    m = market(spark, root)
+    loads = _price_loads(m)
+    after = as_date(after) if after is not None else loads[-1]
+    before = as_date(before) if before is not None else max((d for d in loads if d < after), default=None)
+    warehouse = work_dir(spark, "published")
+    if before is not None:
+        VS.publish(spark, warehouse, VS.build_version(market_after_load(spark, root, before), warehouse))
+    version = VS.build_version(market_after_load(spark, root, after), warehouse)
+    return VS.publish_if_sound(spark, warehouse, version, m.scope, max_lost)
+
+
+def incremental_refresh(spark: SparkSession, root: str, load_date=None, as_of=None) -> DataFrame:
+    """Stores the derived tables of every load before ``load_date`` (default: the latest load of prices), applies that
+    load to the stocks it touches, and returns the stored scores with what became of each."""
+    day = as_date(load_date) if load_date is not None else _price_loads(market(spark, root))[-1]
+    warehouse = work_dir(spark, "incremental")
+    earlier = market_after_load(spark, root, day - dt.timedelta(days=1), as_date(as_of))
+    before = VS.build_version(earlier, warehouse)
+    VS.publish(spark, warehouse, before)
+    after = VS.apply_load(spark, root, warehouse, day, as_of)
+    return VS.score_actions(*[VS.read_table(spark, warehouse, v, "company_score") for v in (before, after)])
+
+
 # ------------------------------------------------------------ merges
 
 def upsert_price_load(spark: SparkSession, root: str, load_date=None) -> DataFrame:

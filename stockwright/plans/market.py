@@ -316,10 +316,19 @@ class Market:
         return holding_lots(self.raw("portfolio_stocks"))
 
 
-def market_after_load(spark: SparkSession, root: str, day) -> Market:
+def market_after_load(spark: SparkSession, root: str, day, as_of=None, symbols: DataFrame | None = None) -> Market:
     """The market as it stood after the load of ``day``: rows that arrived later are left out of every appended
-    table. The symbol list is replaced by each load, so it is taken as it is."""
+    table. The symbol list is replaced by each load, so it is taken as it is. ``as_of`` is that day unless given.
+    With ``symbols``, only rows of those are read."""
     now = Market(spark, root)
-    appended = [t for t in RAW_TABLES if t not in ("symbol_list", "portfolio_stocks")]
-    return Market(spark, root, as_of=day, tables={
-        t: now.raw(t).where(F.col("date_added") <= F.lit(as_date(day))) for t in appended})
+
+    def table(name: str) -> DataFrame:
+        rows = now.raw(name)
+        if name != "symbol_list":
+            rows = rows.where(F.col("date_added") <= F.lit(as_date(day)))
+        if symbols is None or "symbol" not in rows.columns:
+            return rows
+        wanted = symbols.select(F.col("symbol").alias("wanted"))
+        return rows.join(wanted, F.trim("symbol") == F.col("wanted"), "left_semi")
+
+    return Market(spark, root, as_of=as_of or day, tables={t: table(t) for t in RAW_TABLES if t != "portfolio_stocks"})
