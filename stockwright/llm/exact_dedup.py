@@ -91,7 +91,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     alone = marks.where(~F.col("repeated")).select("id", "text_sha256", F.col("id").alias("keep_id"),
                                                    F.lit(1).cast("long").alias("group_size"))
     several = marks.where("repeated").drop("repeated")
-    groups = several.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that adaptive execution can split the rows of a very large group in the join.
+    groups = stored(several.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "copies")
     found = several.join(groups, "text_sha256").select(alone.columns).unionByName(alone)
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
