@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.config import DEFAULT_EXCHANGES, as_date
-from stockwright.operators.conform import exchange_scope, screener_snapshots
+from stockwright.operators.conform import exchange_scope, screener_snapshots, sector_pe_latest
 from stockwright.plans.market import Market, market_after_load
 from stockwright.plans.refresh import STAGES
 from stockwright.sources import store
@@ -112,12 +112,13 @@ def publish_if_sound(spark: SparkSession, warehouse: str, version: str, scope: D
 
 def touched_stocks(spark: SparkSession, root: str, day) -> DataFrame:
     """The stocks whose scores the load of ``day`` can change: those it has rows of, and those of a sector and exchange
-    with a new sector P/E."""
+    whose P/E it changes."""
     now = Market(spark, root, materialize=False)
     loaded = F.col("date_added") == F.lit(as_date(day))
     named = [now.raw(t).where(loaded).select(F.trim("symbol").alias("symbol")) for t in SCORED_INPUTS]
-    sectors = now.raw("sector_pe").where(loaded).select(
-        F.lower(F.trim("sector")).alias("sector_key"), F.upper(F.trim("exchange")).alias("exchangeShortName")).distinct()
+    known, earlier = (sector_pe_latest(now.raw("sector_pe").where(c)).select("sector_key", F.col("exchange").alias("exchangeShortName"), "pe")
+                      for c in (F.col("date_added") <= F.lit(as_date(day)), F.col("date_added") < F.lit(as_date(day))))
+    sectors = known.subtract(earlier)
     screened = screener_snapshots(now.raw("stock_screener").where(F.col("date_added") <= F.lit(as_date(day))))
     peers = (screened.select("symbol", F.lower(F.trim("sector")).alias("sector_key"))
              .join(exchange_scope(now.raw("symbol_list")), "symbol").join(sectors, ["sector_key", "exchangeShortName"], "left_semi"))

@@ -43,7 +43,8 @@ def test_untouched_stocks_stay_as_stored(spark, sf001):
     assert found and all((r.total_score == -1) == (r.symbol not in touched) for r in found)
 
 
-def test_new_sector_pe_touches_its_sector(spark, tmp_path):
+def test_changed_sector_pe_touches_its_sector(spark, tmp_path):
+    """The P/E of tech is loaded again with the same value."""
     day, old = dt.date(2025, 2, 1), dt.date(2025, 1, 1)
     def put(name, columns, rows):
         spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -51,7 +52,8 @@ def test_new_sector_pe_touches_its_sector(spark, tmp_path):
         if name != "stock_screener":
             put(name, "symbol string, date_added date", [(" late ", day), ("old", old)] if name == "shares_float" else [("old", old)])
     put("symbol_list", "symbol string, exchangeShortName string", [("A", "NYSE"), ("B", "NYSE"), ("C", "NSE"), ("D", "NYSE")])
-    put("sector_pe", "sector string, exchange string, date_added date", [(" Energy", "nyse", day), ("Tech", "NYSE", old)])
+    put("sector_pe", "sector string, exchange string, pe double, date date, date_added date",
+        [(" Energy", "nyse", 9.0, day, day), ("Tech", "NYSE", 7.0, old, old), ("tech", "NYSE", 7.0, day, day), ("Energy", "NSE", 9.0, old, old)])
     put("stock_screener", "symbol string, companyName string, exchangeShortName string, sector string, industry string, marketCap bigint, "
         "beta double, price double, isEtf boolean, isActivelyTrading boolean, date_added date",
         [(s, None, None, sector, None, 1, 1.0, 1.0, False, True, old) for s, sector in (("A", "energy"), ("B", "Tech"), ("C", "Energy"), ("D", None))])
