@@ -52,6 +52,21 @@ def test_fetch_payloads_gives_one_row_per_symbol(spark):
     assert out["missing"].status == 404 and out["broken"].status == 500
 
 
+def test_long_payloads_come_in_parts(spark, tmp_path):
+    """Neither a long payload nor many short ones are held in one piece."""
+    texts = {"LONG": ["é" * 3_000_000 + "\n", "b" * 6_000_000], "SHORT": ["one\n", "two\n"], "EMPTY": [""]}
+    for symbol, files in texts.items():
+        (tmp_path / symbol).mkdir()
+        for i, text in enumerate(files):
+            (tmp_path / symbol / f"{i}.json").write_text(text, encoding="utf-8")
+    uni = spark.createDataFrame([(s,) for s in [*texts, "NONE"]], "symbol string")
+    got = fetch_payloads(uni, f"file://{tmp_path}/{{symbol}}", tasks=1).orderBy("symbol", "part").collect()
+    assert [(r.symbol, r.status, r.part) for r in got] == [
+        ("EMPTY", 200, 0), ("LONG", 200, 0), ("LONG", 200, 1), ("LONG", 200, 2), ("NONE", 404, 0), ("SHORT", 200, 0)]
+    assert max(len(r.body or "") for r in got) <= 4 << 20
+    assert {s: "".join(r.body for r in got if r.symbol == s) for s in texts} == {s: "".join(t) for s, t in texts.items()}
+
+
 def test_price_payload_rejects(spark):
     d = dt.date(2026, 1, 5)
     # Made-up payloads: one good, three unusable.
