@@ -64,6 +64,7 @@ def past_market(spark: SparkSession, root: str, years: Sequence[int], end: int)
 
 def past_picks(past: Market, n: int) -> DataFrame:
     """(strategy, exchange, year, symbol) of the ``n`` best-scored stocks of each strategy, exchange and replayed year."""
+    past.reduce_prices_once()
     parts = [PF.strategy_scores(past.score, past.analysis, s).withColumn("strategy", F.lit(s)) for s in STRATEGIES]
     scores = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("score").isNotNull())
     own = F.split("symbol", r"\|", 2)

@@ -13,6 +13,7 @@ from stockwright.operators import growth as G
 from stockwright.operators import prices as P
 from stockwright.operators import ratios as R
 from stockwright.operators import valuation as V
+from stockwright.plans.market import Market
 
 D = dt.date
 
@@ -88,6 +89,24 @@ def test_annual_returns_case(spark):
     assert [(r.year, r.rate_of_return) for r in out] == [(2019, pytest.approx(20.0))]
 
 
+def test_one_price_pass_gives_the_same_averages_and_returns(spark):
+    """A has a repeated load, unusable closes at both ends of a year and one close in another; B has old closes only."""
+    old, new = D(2026, 1, 5), D(2026, 2, 5)
+    rows = [("A", D(2021, 1, 4), None, old), ("A", D(2021, 1, 5), 10.0, old), ("A", D(2021, 7, 1), -3.0, old), ("A", D(2021, 12, 30), 12.0, old),
+            ("A", D(2021, 12, 30), 15.0, new), ("A", D(2021, 12, 31), 0.0, old), ("A", D(2023, 3, 1), 7.0, old), ("A", D(2026, 3, 2), 9.0, old),
+            ("A", None, 5.0, old), ("B", D(2019, 1, 2), 4.0, old), ("B", D(2020, 1, 2), 5.0, old), (None, D(2023, 1, 2), 5.0, old)]
+    tables = {"historical_prices": spark.createDataFrame(rows, "symbol string, date date, close double, date_added date"),
+              "symbol_list": spark.createDataFrame([("A", "NYSE"), ("B", "NSE")], "symbol string, exchangeShortName string")}
+    apart, once = (Market(spark, as_of=D(2026, 12, 31), tables=tables, materialize=False) for _ in range(2))
+    once.reduce_prices_once()
+    for name in ("averages", "annual_returns"):
+        want, got = getattr(apart, name), getattr(once, name)
+        assert got.columns == want.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert [(r.year, r.rate_of_return) for r in once.annual_returns.orderBy("year").collect()] == [(2021, 50.0), (2023, 0.0)]
+    # The returns are taken from what the averages leave of the prices.
+    assert "inline(year_ends" in once.annual_returns._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ytd_running_return_case(spark):
     v = closes(spark, [0, 100, None, 110, 90], start=D(2023, 3, 1)).where("close IS NOT NULL AND close != 0")
     out = P.ytd_running_return(v, D(2024, 6, 30)).orderBy("date").collect()
