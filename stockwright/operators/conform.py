Cleaned prices carry their close once through the shuffle

Symptom: incremental_refresh shuffles more than it reads, and most of that is the step that keeps one price per stock and day.
Evidence: In the event log over 0.11 GB of tables, this step wrote 33 and 32 MB for the two versions. Each row held the close twice and a flag for whether there is one.
Fix: The close already comes first among the compared values, and NULL is the least, so the separate preference for it is gone. The same row wins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 898 s, shuffle 1.79 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.35 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 476 -> 476 MB; at 6 GB of input CPU 2402 -> 2440 s, shuffle 11.16 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.10 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 646 -> 493 MB; with hot keys, at 1 GB of input CPU 858 -> 754 s, shuffle 1.79 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 476 -> 476 MB.

@@ -141,13 +141,13 @@ def clean_prices(raw: DataFrame, values: Sequence[str] = ("close",),
     After this step a symbol has at most one row per calendar day, which is
     what bounds every per-symbol window downstream.
     """
+    # The close comes first in the payload, whose greatest values win (NULL is the least), so it needs no preference, which
+    # would be one more copy of it in every shuffled row.
     values = list(dict.fromkeys(["close", *values]))
-    prefer = [F.col("close").isNotNull(), F.col("close")]
     if with_counts:
-        out = latest_per_key(raw, ["symbol", "date"], values, prefer=prefer,
-                             copies="copies", loads="loads")
+        out = latest_per_key(raw, ["symbol", "date"], values, copies="copies", loads="loads")
     else:
-        out = latest_per_key(raw, ["symbol", "date"], values, prefer=prefer)
+        out = latest_per_key(raw, ["symbol", "date"], values)
     return out.withColumn("valid", valid_close("close"))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.config import Probabilities
 from stockwright.operators import analysis as A
 from stockwright.operators import capital as K
+from stockwright.operators import conform as C
 from stockwright.operators import growth as G
 from stockwright.operators import prices as P
 from stockwright.operators import ratios as R
@@ -107,6 +109,17 @@ def test_one_price_pass_gives_the_same_averages_and_returns(spark):
     assert "inline(year_ends" in once.annual_returns._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_clean_prices_shuffle_the_close_once(spark):
+    """Within the latest load a close beats none, and the greatest wins."""
+    day, old, new = D(2024, 1, 2), D(2024, 1, 5), D(2024, 2, 5)
+    rows = [("A", day, 9.0, old), ("A", day, None, new), ("A", day, -2.0, new), ("A", day, -3.0, new), ("B", day, 9.0, old), ("B", day, None, new)]
+    raw = spark.createDataFrame(rows, "symbol string, date date, close double, date_added date")
+    clean = C.clean_prices(raw)
+    assert sorted((r.symbol, r.close, r.valid) for r in clean.collect()) == [("A", -2.0, True), ("B", None, False)]
+    best = re.search(r"max\(struct\((.*?)\)\)", clean._jdf.queryExecution().optimizedPlan().toString())[1]
+    assert len(re.findall(r"close#\d+", best)) == 1
+
+
 def test_ytd_running_return_case(spark):
     v = closes(spark, [0, 100, None, 110, 90], start=D(2023, 3, 1)).where("close IS NOT NULL AND close != 0")
     out = P.ytd_running_return(v, D(2024, 6, 30)).orderBy("date").collect()
