Backtests clean only the prices of picked stocks for their returns

Symptom: strategy_backtest shuffles the prices of every listed stock to look up the returns of a few picks.
Evidence: In the event log over 0.11 GB of tables, that step wrote 19 of 172 MB of shuffle data.
Fix: The picks are stored first. They are at most n per strategy, exchange and year at any data size, so they are broadcast and filter the prices before repeated loads are reduced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 935 -> 756 s, shuffle 1.99 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.28 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 484 -> 484 MB; at 6 GB of input CPU 3032 -> 2305 s, shuffle 13.28 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.68 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 645 MB; with hot keys, at 1 GB of input CPU 853 -> 683 s, shuffle 1.99 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.28 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 484 -> 484 MB.

@@ -74,14 +74,24 @@ def past_picks(past: Market, n: int) -> DataFrame:
     return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n).drop("place", "score")
 
 
+def returns_of(now: Market, stocks: DataFrame) -> DataFrame:
+    """Annual returns of the ``stocks``; the prices of all others are left out before repeated loads are reduced.
+
+    These are the picks of a few years, as few for any number of listed stocks, so they are broadcast."""
+    prices = now.raw("historical_prices").join(F.broadcast(stocks.select("symbol").distinct()), "symbol", "left_semi")
+    tables = {"historical_prices": prices, "symbol_list": now.raw("symbol_list")}
+    return Market(now.spark, settings=now.settings, tables=tables, materialize=False).annual_returns
+
+
 def strategy_backtest(spark: SparkSession, root: str, as_of=None, n: int = 10, index_symbol: str | None = None) -> DataFrame:
     """Per strategy, exchange and year: the mean return in that year of the stocks picked from what was known before
     it, and the index's return. Covers the five years before the as-of year. Picks without a return that year count in
     ``picks`` only."""
     now = Market(spark, root, as_of=as_date(as_of), materialize=False)
     end = now.as_of.year
-    picks = past_picks(past_market(spark, root, range(end - 5, end), end), n)
-    returns = now.annual_returns.select("symbol", "year", "rate_of_return").where(F.col("rate_of_return").isNotNull())
+    past = past_market(spark, root, range(end - 5, end), end)
+    picks = past.keep("picks", lambda: past_picks(past, n))
+    returns = returns_of(now, picks).select("symbol", "year", "rate_of_return").where(F.col("rate_of_return").isNotNull())
     index = index_symbol or now.settings.index_symbol
     indexed = P.annual_returns(C.valid_prices(C.clean_prices(now.raw("historical_prices").where(F.col("symbol") == index))),
                                now.as_of).select("year", F.col("rate_of_return").alias("index_return"))

@@ -1,6 +1,7 @@
 """Results about the past: they use what was known at the time and nothing later."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ def test_backtest_means(spark, sf001):
         assert (r.portfolio_return is None) == (r.priced_picks == 0)
 
 
+def test_returns_of_picks_reduce_their_prices_only(spark):
+    """A is picked twice and has a repeated load, B has no close in one year, D isn't picked."""
+    old, new = DAY(2024, 1, 5), DAY(2024, 2, 5)
+    rows = [("A", DAY(2023, 1, 2), 10.0, old), ("A", DAY(2023, 12, 29), 12.0, old), ("A", DAY(2023, 12, 29), 15.0, new),
+            ("B", DAY(2022, 5, 2), 4.0, old), ("B", DAY(2023, 5, 2), None, old), ("D", DAY(2023, 5, 2), 1.0, old)]
+    tables = {"historical_prices": spark.createDataFrame(rows, "symbol string, date date, close double, date_added date"),
+              "symbol_list": spark.createDataFrame([(s, "NYSE") for s in "ABD"], "symbol string, exchangeShortName string")}
+    now = Market(spark, as_of=DAY(2024, 12, 31), tables=tables, materialize=False)
+    picks = spark.createDataFrame([("A", 2022), ("A", 2023), ("B", 2023), ("C", 2023)], "symbol string, year int")
+    found = B.returns_of(now, picks)
+    assert sorted((r.symbol, r.year, r.rate_of_return) for r in found.collect()) == [("A", 2023, 50.0), ("B", 2022, 0.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()  # a node's input stands below it
+    assert re.search(r"Aggregate \[symbol#\d+, date#\d+\].*rightHint=\(strategy=broadcast\)", plan, re.DOTALL)
+
+
 def test_valuation_uses_published_results(spark):
     prices = spark.createDataFrame([("A", DAY(2024, 1, d), 10.0) for d in (1, 2, 3, 5, 6)] + [("B", DAY(2024, 1, 2), 5.0)],
                                    "symbol string, date date, close double")
